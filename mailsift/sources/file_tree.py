@@ -86,29 +86,23 @@ def decode_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def union_depth_scans(spark: SparkSession, root: str, depths: int = 4) -> DataFrame:
-    """``UNION ALL`` of whole-file scans of ``root/*``, ``root/*/*`` ... up to ``depths``.
-
-    This is how older tree readers collected files, one glob per depth; a glob
-    that matches a folder also reads the files directly in it, so files can
-    appear more than once.  The duplicates are kept.  Prefer ``list_file_tree``.
+def union_depth_scans(listing: DataFrame, root: str, depths: int = 4) -> DataFrame:
+    """Rows of a ``UNION ALL`` of whole-file scans of ``root/*``, ``root/*/*`` ... ``depths``.
+
+    Older tree readers collected files with one glob per depth; a glob that
+    matches a folder also reads the files directly in it, so a file at depth
+    ``d`` below ``root`` is read by the globs of depth ``d`` and ``d - 1``.  The
+    same multiset is produced here from one recursive listing: each readable
+    file is repeated once per glob that would read it (column ``glob_depth``),
+    duplicates kept.  Prefer ``list_file_tree``, which reads each file once.
     """
-    scans = []
-    for depth in range(1, depths + 1):
-        pattern = root.rstrip("/") + "/*" * depth
-        scans.append(decode_files(readable_files(_glob_files(spark, pattern))))
-    result = scans[0]
-    for scan in scans[1:]:
-        result = result.unionByName(scan)
-    return result
-
-
-def _glob_files(spark: SparkSession, pattern: str) -> DataFrame:
-    # A glob matching a folder lists the files directly inside it, as the
-    # whole-text reader did; one matching nothing gives an empty scan.
-    return (
-        spark.read.format("binaryFile")
-        .option("ignoreMissingFiles", "true")
-        .schema(BINARY_FILE_SCHEMA)
-        .load(pattern)
+    prefix = root.rstrip("/") + "/"
+    relative = F.substring(F.col("path"), len(prefix) + 1, 1 << 30)
+    depth = F.size(F.split(relative, "/"))
+    globs = F.filter(F.array(depth - 1, depth), lambda g: (g >= 1) & (g <= depths))
+    files = readable_files(listing.where(F.col("path").startswith(prefix)))
+    return files.select(
+        F.col("path").alias("file"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("message"),
+        F.explode(globs).alias("glob_depth"),
     )
