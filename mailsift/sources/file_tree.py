@@ -35,8 +35,9 @@ def _as_roots(roots: str | Sequence[str]) -> list[str]:
 def list_file_tree(spark: SparkSession, roots: str | Sequence[str]) -> DataFrame:
     """One row per file below ``roots``, at any depth, each file once.
 
-    Several roots are read in one listing; pass a folder such as ``_sent`` as
-    its own root to read it despite its name.
+    Several roots are read in one listing.  A folder such as ``_sent`` passed
+    as its own root is listed, but ``readable_files`` still leaves it out, so
+    ingest reads the same files whichever way the tree is listed.
     """
     return (
         spark.read.format("binaryFile")
