@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.headers import parse_message
 from mailsift.functions.paths import tag_from_path
+from mailsift.session import ensure_parallelism
 from mailsift.sources.export_csv import read_export_csv
 from mailsift.sources.file_tree import decode_files, list_file_tree, readable_files
 from mailsift.sources.sinks import write_parquet_overwrite
@@ -46,7 +47,7 @@ def parse_tagged(files: DataFrame, categories: Sequence[str], eol: str = "\r", m
 def ingest_untagged_export(spark: SparkSession, export_folder: str, output_path: str,
                            eol: str = "\n", mode: str = "compat") -> DataFrame:
     """Read every CSV file of the export, parse it, and replace the parsed untagged table."""
-    raw = read_export_csv(spark, export_folder)
+    raw = ensure_parallelism(read_export_csv(spark, export_folder))
     return write_parquet_overwrite(parse_untagged(raw, eol, mode), output_path)
 
 
@@ -58,7 +59,7 @@ def tagged_messages(listing: DataFrame) -> DataFrame:
 def ingest_tagged_tree(spark: SparkSession, roots: str | Sequence[str], categories: Sequence[str],
                        output_path: str, eol: str = "\r", mode: str = "compat") -> DataFrame:
     """List the tree once, parse and tag each readable file, and replace the parsed tagged table."""
-    files = tagged_messages(list_file_tree(spark, roots))
+    files = tagged_messages(ensure_parallelism(list_file_tree(spark, roots)))
     return write_parquet_overwrite(parse_tagged(files, categories, eol, mode), output_path)
 
 

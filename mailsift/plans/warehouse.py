@@ -26,22 +26,23 @@ from mailsift.operators import evaluate, features, models, parse, profiling, ske
 from mailsift.operators.split import split_set
 from mailsift.plans import scoring, training
 from mailsift.plans.ingest import categories_from_rules
-from mailsift.session import scratch_path
+from mailsift.session import ensure_parallelism, scratch_path
 from mailsift.sources.file_tree import listing_from_table, readable_files
 from mailsift.sources.sinks import read_json_responses, write_parquet_overwrite
 from mailsift.sources.tables import read_table
 
 
 def _export(spark, folder):
-    return read_table(spark, folder, "mail_export")
+    return ensure_parallelism(read_table(spark, folder, "mail_export"))
 
 
 def _parsed(spark, folder):
+    # Model fitting iterates over this table; its partitioning is left to the input.
     return read_table(spark, folder, "parsed_mail")
 
 
 def _listing(spark, folder):
-    return listing_from_table(read_table(spark, folder, "tagged_files"))
+    return ensure_parallelism(listing_from_table(read_table(spark, folder, "tagged_files")))
 
 
 def _categories(spark, folder):
@@ -49,7 +50,7 @@ def _categories(spark, folder):
 
 
 def _requests(spark, folder):
-    return read_table(spark, folder, "predict_requests")
+    return ensure_parallelism(read_table(spark, folder, "predict_requests"))
 
 
 # Parsing -------------------------------------------------------------------

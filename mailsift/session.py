@@ -61,3 +61,17 @@ def ensure_parent(path: str) -> None:
     if "://" in path and not path.startswith("file:"):
         return
     os.makedirs(os.path.dirname(local_path(path).rstrip("/")) or ".", exist_ok=True)
+
+
+def ensure_parallelism(df, min_partitions: int | None = None):
+    """Spread ``df`` over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    Per-row text work (parsing, tokenizing, scoring) is as parallel as its
+    input.  A large input read from many files already has far more partitions
+    than cores and is returned unchanged, with no shuffle; a small input stored
+    as one file or row group is spread round-robin so every core gets a share.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
