@@ -40,8 +40,13 @@ def stop_words_stage(input_col: str = "words", output_col: str = "filtered",
 
 
 def tokenize(df: DataFrame, input_col: str = "body") -> DataFrame:
-    """Add ``words``: lower-case tokens of ``input_col`` (must not be NULL)."""
-    return tokenizer_stage(input_col).transform(df)
+    """Add ``words``: lower-case tokens of ``input_col``.
+
+    The tokenizer stage fails on NULL, and the optimizer may evaluate it before
+    a NULL filter placed upstream, so it reads a NULL-safe copy of the column.
+    """
+    safe = df.withColumn("_token_text", F.coalesce(F.col(input_col), F.lit("")))
+    return tokenizer_stage("_token_text").transform(safe).drop("_token_text")
 
 
 def remove_stop_words(df: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
@@ -89,22 +94,35 @@ def count_vectorizer_model(terms: Sequence[str], input_col: str = "filtered",
     return CountVectorizerModel.from_vocabulary(list(terms), inputCol=input_col, outputCol=output_col)
 
 
+def term_runs(tokens: DataFrame, keep: Sequence[str], filtered_col: str = "filtered") -> DataFrame:
+    """``(keep..., term, n)``: how often each distinct token occurs in its row.
+
+    Counted inside each row (sort the tokens, then measure the runs of equal
+    tokens), so no shuffle is needed however many rows there are.
+    """
+    sorted_tokens = tokens.select(*keep, F.array_sort(F.col(filtered_col)).alias("_s"))
+    s, last = F.col("_s"), F.size(F.col("_s")) - 1
+    positions = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    starts = F.filter(positions, lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1)))
+    ends = F.filter(positions, lambda i: (i == last) | (F.get(s, i) != F.get(s, i + 1)))
+    runs = sorted_tokens.select(*keep, "_s", F.arrays_zip(starts.alias("a"), ends.alias("b")).alias("_r"))
+    return runs.select(*keep, "_s", F.explode("_r").alias("_run")).select(
+        *keep,
+        F.get(F.col("_s"), F.col("_run.a")).alias("term"),
+        (F.col("_run.b") - F.col("_run.a") + 1).cast("bigint").alias("n"),
+    )
+
+
 def count_vectorize(tokens: DataFrame, vocabulary: DataFrame, keep: Sequence[str] = ("file",),
                     filtered_col: str = "filtered") -> DataFrame:
-    """Sparse term counts as rows ``(keep..., term, index, n)``, one per term present.
+    """Sparse term counts as rows ``(keep..., term, index, n)``, one per vocabulary term present.
 
-    The vocabulary side of the join is at most the vocabulary size, so it is
-    broadcast; counting is per input row (repeated rows stay repeated).
+    Counts are taken per row without a shuffle; the vocabulary side of the join
+    is at most the vocabulary size and is broadcast.  Repeated input rows give
+    repeated output rows.
     """
-    rows = tokens.select(*keep, filtered_col).withColumn("_row", F.monotonically_increasing_id())
-    exploded = rows.select("_row", *keep, F.explode(F.col(filtered_col)).alias("term"))
-    vocab = F.broadcast(vocabulary.select("term", "index"))
-    return (
-        exploded.join(vocab, "term")
-        .groupBy("_row", *keep, "term", "index")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(*keep, "term", F.col("index").cast("int"), F.col("n").cast("bigint"))
-    )
+    vocab = F.broadcast(vocabulary.select("term", F.col("index").cast("int")))
+    return term_runs(tokens, list(keep), filtered_col).join(vocab, "term").select(*keep, "term", "index", "n")
 
 
 def index_labels(train: DataFrame, tag_col: str = "tag") -> DataFrame:

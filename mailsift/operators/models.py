@@ -72,7 +72,7 @@ def fit_model(
     train = train.select("body", "tag")
     tokenizer = feat.tokenizer_stage()
     remover = feat.stop_words_stage()
-    tokens = remover.transform(tokenizer.transform(train))
+    tokens = feat.filtered_tokens(train)
     terms = feat.vocabulary_list(feat.fit_vocabulary(tokens, vocabulary_size))
     labels = feat.label_list(feat.index_labels(train))
     classifier = make_classifier(model_type, max(len(terms), 1), max(len(labels), 2), seed)

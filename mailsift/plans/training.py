@@ -85,7 +85,7 @@ def compare_classifiers(parsed: DataFrame, model_types: Sequence[str] = MODEL_TY
     split = labelled_split(parsed)
     train = train_rows(split).select("body", "tag")
     tokenizer, remover = features.tokenizer_stage(), features.stop_words_stage()
-    tokens = remover.transform(tokenizer.transform(train))
+    tokens = features.filtered_tokens(train)
     terms = features.vocabulary_list(features.fit_vocabulary(tokens))
     labels = features.label_list(features.index_labels(train))
     featurizer = PipelineModel(stages=[tokenizer, remover, features.count_vectorizer_model(terms),

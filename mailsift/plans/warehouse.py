@@ -281,15 +281,14 @@ def stored_model_labels(spark: SparkSession, folder: str, model_path: str | None
     path = model_path or scratch_path(spark, "model")
     result = training.train_and_evaluate(_parsed(spark, folder), path)
     loaded, labels = models.load_model(path)
-    split = training.labelled_split(_parsed(spark, folder))
-    test = training.test_rows(split)
-    before = models.score(result.model, test, keep=["file"]).withColumn("_r", F.monotonically_increasing_id())
-    after = models.score(loaded, test, keep=["file"]).withColumn("_r", F.monotonically_increasing_id())
-    differ = before.alias("a").join(after.alias("b"), "_r").where(
-        ~F.col("a.probability").eqNullSafe(F.col("b.probability"))
-        | ~F.col("a.prediction").eqNullSafe(F.col("b.prediction"))
-    )
-    if differ.limit(1).count():
+    test = training.test_rows(training.labelled_split(_parsed(spark, folder)))
+
+    def fingerprint(model):
+        scored = models.score(model, test, keep=["file"])
+        digest = F.xxhash64("file", "body", F.to_json(F.col("probability")), "prediction")
+        return scored.agg(F.count(F.lit(1)), F.sum(digest.cast("decimal(38,0)"))).first()
+
+    if fingerprint(result.model) != fingerprint(loaded):
         raise RuntimeError("reloaded model scores differently")
     rows = [(i, tag) for i, tag in enumerate(labels)]
     return spark.createDataFrame(rows, "label int, tag string")

@@ -44,3 +44,12 @@ def test_top_terms_limit_per_group_before_shuffle(spark):
 
     plan = _plan(warehouse.top_terms_per_folder(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in plan
+
+
+def test_term_counts_per_row_need_no_shuffle(spark):
+    from mailsift.operators import features
+
+    parsed = read_table(spark, data_dir("sf0.01"), "parsed_mail")
+    tokens = features.filtered_tokens(features.labelled_rows(parsed).select("file", "body"))
+    plan = _plan(features.term_runs(tokens, ["file"]))
+    assert "Exchange" not in plan
