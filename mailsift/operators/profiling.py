@@ -120,7 +120,8 @@ def top_terms_per_group(tokens: DataFrame, group_col: str = "tag", k: int = 20,
         .groupBy(group_col, "term")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    totals = tokens.groupBy(group_col).agg(F.sum(F.size(F.col(filtered_col))).alias("_total"))
+    # Totals come from the same term counts, so the tokens are computed once.
+    totals = counts.groupBy(group_col).agg(F.sum("occurrences").alias("_total"))
     rank = F.row_number().over(Window.partitionBy(group_col).orderBy(F.desc("occurrences"), F.asc("term")))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= k)
     return top.join(totals, group_col).select(
