@@ -94,22 +94,29 @@ def count_vectorizer_model(terms: Sequence[str], input_col: str = "filtered",
     return CountVectorizerModel.from_vocabulary(list(terms), inputCol=input_col, outputCol=output_col)
 
 
-def term_runs(tokens: DataFrame, keep: Sequence[str], filtered_col: str = "filtered") -> DataFrame:
-    """``(keep..., term, n)``: how often each distinct token occurs in its row.
+def term_runs(tokens: DataFrame, terms: Sequence[str], keep: Sequence[str],
+              filtered_col: str = "filtered") -> DataFrame:
+    """``(keep..., term, index, n)``: count of each vocabulary term present in each row.
 
-    Counted inside each row (sort the tokens, then measure the runs of equal
-    tokens), so no shuffle is needed however many rows there are.
+    The stock ``CountVectorizerModel`` counts each row's tokens in one pass;
+    the non-zero slots of its count vector become rows.  Everything is per row,
+    so no shuffle is needed however many rows there are.
     """
-    sorted_tokens = tokens.select(*keep, F.array_sort(F.col(filtered_col)).alias("_s"))
-    s, last = F.col("_s"), F.size(F.col("_s")) - 1
-    positions = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    starts = F.filter(positions, lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1)))
-    ends = F.filter(positions, lambda i: (i == last) | (F.get(s, i) != F.get(s, i + 1)))
-    runs = sorted_tokens.select(*keep, "_s", F.arrays_zip(starts.alias("a"), ends.alias("b")).alias("_r"))
-    return runs.select(*keep, "_s", F.explode("_r").alias("_run")).select(
+    from pyspark.ml.functions import vector_to_array
+
+    if not terms:
+        return tokens.select(*keep, F.lit(None).cast("string").alias("term"), F.lit(0).alias("index"),
+                             F.lit(0).cast("bigint").alias("n")).where(F.lit(False))
+    model = count_vectorizer_model(terms, input_col=filtered_col, output_col="_counts")
+    counted = model.transform(tokens.select(*keep, filtered_col))
+    slots = F.transform(vector_to_array(F.col("_counts")), lambda x, i: F.struct(i.alias("index"), x.alias("n")))
+    present = F.filter(slots, lambda slot: slot["n"] > 0)
+    vocab = F.array(*[F.lit(t) for t in terms])
+    return counted.select(*keep, F.explode(present).alias("_slot")).select(
         *keep,
-        F.get(F.col("_s"), F.col("_run.a")).alias("term"),
-        (F.col("_run.b") - F.col("_run.a") + 1).cast("bigint").alias("n"),
+        F.element_at(vocab, F.col("_slot.index") + 1).alias("term"),
+        F.col("_slot.index").cast("int").alias("index"),
+        F.col("_slot.n").cast("bigint").alias("n"),
     )
 
 
@@ -117,12 +124,11 @@ def count_vectorize(tokens: DataFrame, vocabulary: DataFrame, keep: Sequence[str
                     filtered_col: str = "filtered") -> DataFrame:
     """Sparse term counts as rows ``(keep..., term, index, n)``, one per vocabulary term present.
 
-    Counts are taken per row without a shuffle; the vocabulary side of the join
-    is at most the vocabulary size and is broadcast.  Repeated input rows give
-    repeated output rows.
+    Counts are taken per row without a shuffle; the vocabulary (at most the
+    vocabulary size) is collected to build the counting model.  Repeated input
+    rows give repeated output rows.
     """
-    vocab = F.broadcast(vocabulary.select("term", F.col("index").cast("int")))
-    return term_runs(tokens, list(keep), filtered_col).join(vocab, "term").select(*keep, "term", "index", "n")
+    return term_runs(tokens, vocabulary_list(vocabulary), list(keep), filtered_col)
 
 
 def index_labels(train: DataFrame, tag_col: str = "tag") -> DataFrame:

@@ -51,5 +51,5 @@ def test_term_counts_per_row_need_no_shuffle(spark):
 
     parsed = read_table(spark, data_dir("sf0.01"), "parsed_mail")
     tokens = features.filtered_tokens(features.labelled_rows(parsed).select("file", "body"))
-    plan = _plan(features.term_runs(tokens, ["file"]))
+    plan = _plan(features.term_runs(tokens, ["it", "titul"], ["file"]))
     assert "Exchange" not in plan
