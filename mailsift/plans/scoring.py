@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mailsift.functions.dates import parse_mail_date
 from mailsift.functions.headers import body_compat, header_compat
 from mailsift.functions.paths import mailbox_of
 from mailsift.functions.requests import request_body, request_is_valid
@@ -62,6 +63,27 @@ def classify_export(spark: SparkSession, export: DataFrame, model_path: str, out
     return write_parquet_overwrite(scored, output_path)
 
 
+def score_export_with_dates(model, export: DataFrame, eol: str = "\n") -> DataFrame:
+    """``(file, sent_at, probability, prediction)`` for every export row."""
+    msg = F.col("message")
+    parsed = export.select("file", parse_mail_date(header_compat(msg, "Date", eol)).alias("sent_at"),
+                           body_compat(msg).alias("body"))
+    return models.score(model, parsed, keep=["file", "sent_at"]).drop("body")
+
+
+def predicted_folder_by_month(scored_export: DataFrame) -> DataFrame:
+    """Per month of sending (UTC; NULL for unreadable dates) and predicted folder: messages and share of the month.
+
+    A shift of the shares over months shows mail drifting away from what the
+    stored model was trained on.
+    """
+    counts = scored_export.groupBy(F.date_trunc("month", F.col("sent_at")).alias("month"), "prediction").agg(
+        F.count(F.lit(1)).cast("bigint").alias("messages")
+    )
+    total = F.sum("messages").over(Window.partitionBy("month"))
+    return counts.withColumn("share", F.col("messages") / total)
+
+
 def predicted_folder_by_mailbox(scored_export: DataFrame) -> DataFrame:
     """Per mailbox and predicted folder (NULL included): messages and share of the mailbox."""
     counts = scored_export.groupBy(mailbox_of(F.col("file")).alias("mailbox"), "prediction").agg(

@@ -326,6 +326,12 @@ def predicted_folder_by_mailbox(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.predicted_folder_by_mailbox(classify_untagged_export(spark, folder))
 
 
+def predicted_folder_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of sending, how the stored model spreads export rows over folders."""
+    model, _ = models.load_model(_stored_model(spark, folder))
+    return scoring.predicted_folder_by_month(scoring.score_export_with_dates(model, _export(spark, folder)))
+
+
 def sink_parquet_overwrite(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
     """The parsed table written twice to one folder (the second replaces the first), read back."""
     out = output_path or scratch_path(spark, "parsed-copy")

@@ -126,3 +126,16 @@ def test_body_strict(spark, message, expected):
 def test_unknown_mode_raises():
     with pytest.raises(ValueError):
         parse_message(F.col("message"), mode="loose")
+
+
+def test_mail_dates(spark):
+    import datetime as dt
+
+    from mailsift.functions.dates import parse_mail_date
+
+    values = ["Sat, 5 Jan 2019 07:47:52 -0800 (PST)\r", "2019-01-05T04:29:07Z", "Mon, 31 Dec 2018 20:54:41 -0500",
+              "soon", None]
+    df = spark.createDataFrame([(v,) for v in values], "d string")
+    got = [r[0] for r in df.select(parse_mail_date(F.col("d"))).collect()]
+    assert got == [dt.datetime(2019, 1, 5, 15, 47, 52), dt.datetime(2019, 1, 5, 4, 29, 7),
+                   dt.datetime(2019, 1, 1, 1, 54, 41), None, None]
