@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from mailsift.config import DEFAULT_MODEL_TYPE, MODEL_TYPES, SPLIT_SEED, TRAIN_PERCENT, VOCABULARY_SIZE
 from mailsift.operators import evaluate, features, models
 from mailsift.operators.split import split_set
+from mailsift.session import checkpoint_root
 
 
 @dataclass
@@ -76,8 +76,10 @@ def train_and_evaluate(parsed: DataFrame, model_path: str | None = None,
 def compare_classifiers(parsed: DataFrame, model_types: Sequence[str] = MODEL_TYPES) -> DataFrame:
     """Held-out accuracy of several classifiers on one split, vocabulary and class index.
 
-    Features are computed once and persisted; each classifier is then fitted on
-    the same feature rows.  An unknown model name raises ``KeyError``.
+    Features are computed once and checkpointed to the session's checkpoint
+    folder (shared storage on a cluster), so every classifier reads the same
+    feature rows and a lost executor does not send them back through
+    tokenizing.  An unknown model name raises ``KeyError``.
     """
     for name in model_types:
         if name not in MODEL_TYPES:
@@ -90,23 +92,20 @@ def compare_classifiers(parsed: DataFrame, model_types: Sequence[str] = MODEL_TY
     labels = features.label_list(features.index_labels(train))
     featurizer = PipelineModel(stages=[tokenizer, remover, features.count_vectorizer_model(terms),
                                        features.string_indexer_model(labels)])
-    train_features = featurizer.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(parsed.sparkSession)
+    train_features = featurizer.transform(train).select("features", "label").checkpoint(eager=True)
     test = test_rows(split).select(F.col("body"), F.col("tag").alias("actual"))
-    test_features = featurizer.transform(test).select("features", "actual").persist(StorageLevel.MEMORY_AND_DISK)
+    test_features = featurizer.transform(test).select("features", "actual").checkpoint(eager=True)
     results = []
-    try:
-        for name in model_types:
-            clf = models.make_classifier(name, max(len(terms), 1), max(len(labels), 2)).fit(train_features)
-            named = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=labels)
-            scored = named.transform(clf.transform(test_features))
-            row = scored.agg(
-                F.count(F.lit(1)).alias("test_rows"),
-                F.count(F.when(F.col("predicted_tag") == F.col("actual"), 1)).alias("correct"),
-            ).first()
-            results.append((name, int(row["test_rows"]), int(row["correct"])))
-    finally:
-        train_features.unpersist()
-        test_features.unpersist()
+    for name in model_types:
+        clf = models.make_classifier(name, max(len(terms), 1), max(len(labels), 2)).fit(train_features)
+        named = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=labels)
+        scored = named.transform(clf.transform(test_features))
+        row = scored.agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            F.count(F.when(F.col("predicted_tag") == F.col("actual"), 1)).alias("correct"),
+        ).first()
+        results.append((name, int(row["test_rows"]), int(row["correct"])))
     spark = parsed.sparkSession
     out = spark.createDataFrame(results, "model_type string, test_rows bigint, correct bigint")
     return out.withColumn(

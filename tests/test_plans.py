@@ -53,3 +53,12 @@ def test_term_counts_per_row_need_no_shuffle(spark):
     tokens = features.filtered_tokens(features.labelled_rows(parsed).select("file", "body"))
     plan = _plan(features.term_runs(tokens, ["it", "titul"], ["file"]))
     assert "Exchange" not in plan
+
+
+def test_parallelism_guard_leaves_wide_inputs_alone(spark):
+    from mailsift.session import ensure_parallelism
+
+    wide = spark.range(0, 1000, numPartitions=16)
+    assert ensure_parallelism(wide, 8) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert ensure_parallelism(narrow, 8).rdd.getNumPartitions() == 8
