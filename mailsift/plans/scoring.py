@@ -72,12 +72,16 @@ def score_export_with_dates(model, export: DataFrame, eol: str = "\n") -> DataFr
 
 
 def predicted_folder_by_month(scored_export: DataFrame) -> DataFrame:
-    """Per month of sending (UTC; NULL for unreadable dates) and predicted folder: messages and share of the month.
+    """Per month of sending and predicted folder: messages and share of the month.
+
+    ``month`` is the first day of the month (UTC) as a date, NULL for unreadable dates.
 
     A shift of the shares over months shows mail drifting away from what the
     stored model was trained on.
     """
-    counts = scored_export.groupBy(F.date_trunc("month", F.col("sent_at")).alias("month"), "prediction").agg(
+    # First day of the month of the UTC wall-clock time, whatever the session time zone.
+    utc = F.convert_timezone(None, F.lit("UTC"), F.col("sent_at"))
+    counts = scored_export.groupBy(F.trunc(F.to_date(utc), "month").alias("month"), "prediction").agg(
         F.count(F.lit(1)).cast("bigint").alias("messages")
     )
     total = F.sum("messages").over(Window.partitionBy("month"))
