@@ -121,3 +121,16 @@ def test_compare_classifiers_naive_bayes_row_matches_training(spark):
     assert table["NaiveBayes"]["test_rows"] == metrics["test_rows"]
     with pytest.raises(KeyError):
         training.compare_classifiers(parsed, ["Unknown"])
+
+
+def test_compare_classifiers_beat_majority_class(spark):
+    parsed = read_table(spark, data_dir("sf0.01"), "parsed_mail")
+    table = training.compare_classifiers(parsed).collect()
+    assert [r["model_type"] for r in table] == ["NaiveBayes", "LogisticRegression", "DecisionTreeClassifier",
+                                                "RandomForestClassifier", "MultilayerPerceptronClassifier"]
+    test = training.test_rows(training.labelled_split(parsed))
+    tags = [r["tag"] for r in test.select("tag").collect()]
+    majority = max(tags.count(t) for t in set(tags)) / len(tags)
+    for r in table:
+        assert r["test_rows"] == len(tags)
+        assert r["accuracy"] >= majority

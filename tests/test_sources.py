@@ -99,3 +99,34 @@ def test_request_decoding(spark):
     got = [(r["body"], r["valid"]) for r in scan_requests(df).orderBy("request_id").collect()]
     assert got == [("aé", True), (None, True), (None, True), (None, False), (None, False), (None, True),
                    ("", True), (None, False)]
+
+
+def test_undecodable_files_match_python_decoder(spark):
+    from conftest import data_dir
+    from mailsift.plans import warehouse
+    from mailsift.sources.file_tree import listing_from_table, readable_files
+    from mailsift.sources.tables import read_table
+
+    folder = data_dir("sf0.1")
+    got = {(r["path"], r["length"]) for r in warehouse.undecodable_files(spark, folder).collect()}
+    expected = set()
+    for r in readable_files(listing_from_table(read_table(spark, folder, "tagged_files"))).collect():
+        try:
+            bytes(r["content"]).decode("utf-8")
+        except UnicodeDecodeError:
+            expected.add((r["path"], r["length"]))
+    assert got == expected and expected
+
+
+@pytest.mark.parametrize("data", [b"\xc0\xaf", b"\xed\xa0\x80", b"ab\xe2\x82", b"\xf4\x90\x80\x80", b"ok"])
+def test_utf8_validity_edge_cases(spark, data):
+    from mailsift.operators.profiling import undecodable_files
+
+    df = spark.createDataFrame([("p", len(data), bytearray(data))], "path string, length long, content binary")
+    flagged = undecodable_files(df).count() == 1
+    try:
+        data.decode("utf-8")
+        valid = True
+    except UnicodeDecodeError:
+        valid = False
+    assert flagged == (not valid)
