@@ -142,12 +142,12 @@ def index_labels(train: DataFrame, tag_col: str = "tag") -> DataFrame:
     )
 
 
-def label_list(labels: DataFrame) -> list[str]:
-    """Tags in label order; bounded by the number of classes."""
-    rows = labels.orderBy("label").limit(MAX_CLASSES + 1).collect()
+def class_counts(train: DataFrame, tag_col: str = "tag") -> list[tuple[str, int]]:
+    """``(tag, train rows)`` in label order; bounded by the number of classes."""
+    rows = index_labels(train, tag_col).orderBy("label").limit(MAX_CLASSES + 1).collect()
     if len(rows) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} classes")
-    return [r["tag"] for r in rows]
+    return [(r["tag"], int(r["rows"])) for r in rows]
 
 
 def string_indexer_model(labels: Sequence[str], input_col: str = "tag",

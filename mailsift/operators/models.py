@@ -61,10 +61,12 @@ def fit_model(
     model_type: str = DEFAULT_MODEL_TYPE,
     vocabulary_size: int = VOCABULARY_SIZE,
     seed: int = TREE_SEED,
+    classes: Sequence[tuple[str, int]] | None = None,
 ) -> PipelineModel:
     """Fit tokens, vocabulary, class index and classifier on ``train`` (body, tag).
 
     ``train`` must hold no NULL body or tag (see ``features.labelled_rows``).
+    ``classes`` are the ``features.class_counts`` of ``train`` when already known.
     """
     if model_type not in ("NaiveBayes", "LogisticRegression", "DecisionTreeClassifier",
                           "RandomForestClassifier", "MultilayerPerceptronClassifier"):
@@ -74,7 +76,7 @@ def fit_model(
     remover = feat.stop_words_stage()
     tokens = feat.filtered_tokens(train)
     terms = feat.vocabulary_list(feat.fit_vocabulary(tokens, vocabulary_size))
-    labels = feat.label_list(feat.index_labels(train))
+    labels = [tag for tag, _ in (classes if classes is not None else feat.class_counts(train))]
     classifier = make_classifier(model_type, max(len(terms), 1), max(len(labels), 2), seed)
     stages = [
         tokenizer,

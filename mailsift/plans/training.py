@@ -59,10 +59,12 @@ def train_and_evaluate(parsed: DataFrame, model_path: str | None = None,
     stored (at ``model_path``, replacing any model there).
     """
     split = labelled_split(parsed)
-    model = models.fit_model(train_rows(split), model_type)
+    train = train_rows(split)
+    classes = features.class_counts(train)
+    model = models.fit_model(train, model_type, classes=classes)
     scored = models.score(model, test_rows(split), keep=["file", "tag"])
     confusion = evaluate.confusion_counts(scored)
-    n_train = train_rows(split).count()
+    n_train = sum(rows for _, rows in classes)
     metrics = evaluate.overall_metrics(confusion).select(
         F.lit(model_type).alias("model_type"),
         F.lit(n_train).cast("bigint").alias("train_rows"),
@@ -89,7 +91,7 @@ def compare_classifiers(parsed: DataFrame, model_types: Sequence[str] = MODEL_TY
     tokenizer, remover = features.tokenizer_stage(), features.stop_words_stage()
     tokens = features.filtered_tokens(train)
     terms = features.vocabulary_list(features.fit_vocabulary(tokens))
-    labels = features.label_list(features.index_labels(train))
+    labels = [tag for tag, _ in features.class_counts(train)]
     featurizer = PipelineModel(stages=[tokenizer, remover, features.count_vectorizer_model(terms),
                                        features.string_indexer_model(labels)])
     checkpoint_root(parsed.sparkSession)
