@@ -88,6 +88,22 @@ def predicted_folder_by_month(scored_export: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("messages") / total)
 
 
+def folder_confidence(scored: DataFrame, low: float = 0.5) -> DataFrame:
+    """Per predicted folder: rows, mean and lowest top probability, and rows whose top probability is below ``low``.
+
+    Rows without a prediction (no usable body) form the NULL group with NULL
+    confidences.  The figures show where a confidence threshold would leave
+    mail unsorted.
+    """
+    top = F.array_max(F.col("probability"))
+    return scored.groupBy("prediction").agg(
+        F.count(F.lit(1)).cast("bigint").alias("messages"),
+        F.avg(top).alias("mean_confidence"),
+        F.min(top).alias("min_confidence"),
+        F.count(F.when(top < low, 1)).cast("bigint").alias("low_confidence"),
+    )
+
+
 def predicted_folder_by_mailbox(scored_export: DataFrame) -> DataFrame:
     """Per mailbox and predicted folder (NULL included): messages and share of the mailbox."""
     counts = scored_export.groupBy(mailbox_of(F.col("file")).alias("mailbox"), "prediction").agg(

@@ -332,6 +332,11 @@ def predicted_folder_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.predicted_folder_by_month(scoring.score_export_with_dates(model, _export(spark, folder)))
 
 
+def folder_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """How confident the stored model is on the export, per predicted folder."""
+    return scoring.folder_confidence(classify_untagged_export(spark, folder))
+
+
 def sink_parquet_overwrite(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
     """The parsed table written twice to one folder (the second replaces the first), read back."""
     out = output_path or scratch_path(spark, "parsed-copy")
