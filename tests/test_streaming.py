@@ -98,3 +98,19 @@ def test_hourly_counts_stream_counts_late_requests_in_their_hour(spark, workdir)
         (t0 + 5 * h, "tagged/social"): 1,
         (t0 + 70 * h, "tagged/billing"): 1,
     }
+
+
+def test_request_stream_with_bounded_dedup_state(spark, workdir):
+    model_path, watch, out, ckpt = (os.path.join(workdir, n) for n in ("model", "in", "out", "ckpt"))
+    models.save_model(models.fit_model(spark.createDataFrame(TRAIN, "body string, tag string")), model_path)
+    t0 = dt.datetime(2020, 1, 1, 10)
+    h = dt.timedelta(hours=1)
+    # Invented requests: request 1 is delivered again two hours later, within the one-day horizon.
+    batches = [[(1, t0, t0, "a", '{"Body": "invoice"}'), (2, t0, t0, "a", '{"Body": "party"}')],
+               [(1, t0, t0 + 2 * h, "a", '{"Body": "invoice"}'), (3, t0, t0 + 3 * h, "b", '{"Body": "party"}')]]
+    for rows in batches:
+        _requests(spark, rows).write.mode("append").parquet(watch)
+        stream = spark.readStream.schema(_requests(spark, rows).schema).parquet(watch)
+        live.predict_request_stream(spark, stream, model_path, out, ckpt, dedup_horizon="1 day").awaitTermination()
+    ids = sorted(r["request_id"] for r in spark.read.parquet(out).collect())
+    assert ids == [1, 2, 3]
