@@ -13,7 +13,13 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
+    # A message file is a few kilobytes; the default 4 MB open cost would put
+    # only about 32 files in a 128 MB read split.  At 64 KB a split packs
+    # about two thousand files, so a tree of billions of files becomes a
+    # manageable number of tasks.
+    "spark.sql.files.openCostInBytes": "65536",
     # Large streaming dedup state lives in RocksDB rather than the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
