@@ -76,6 +76,8 @@ def ensure_parallelism(df, min_partitions: int | None = None):
     input.  A large input read from many files already has far more partitions
     than cores and is returned unchanged, with no shuffle; a small input stored
     as one file or row group is spread round-robin so every core gets a share.
+    The count is of read splits, so a single row group cut into several mostly
+    empty splits (a small ``spark.sql.files.openCostInBytes``) is not spread.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
