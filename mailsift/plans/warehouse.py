@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from mailsift.config import DEFAULT_MODEL_TYPE
 from mailsift.functions.paths import tag_from_path
 from mailsift.operators import evaluate, features, models, parse, profiling, sketches
-from mailsift.operators.split import split_set
+from mailsift.operators.split import assign_split, split_set
 from mailsift.plans import scoring, training
 from mailsift.plans.ingest import categories_from_rules
 from mailsift.session import ensure_parallelism, scratch_path
@@ -90,7 +90,7 @@ def scan_request_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_labelled_mail(spark: SparkSession, folder: str) -> DataFrame:
     """``(file, set)`` for every labelled row of the parsed table."""
-    return features.labelled_rows(_parsed(spark, folder)).select("file", split_set(F.col("file")).alias("set"))
+    return assign_split(features.labelled_rows(_parsed(spark, folder)).select("file"))
 
 
 def tokenize_bodies(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,13 +61,6 @@ def local_path(uri: str) -> str:
     return uri
 
 
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path; remote stores need nothing."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    os.makedirs(os.path.dirname(local_path(path).rstrip("/")) or ".", exist_ok=True)
-
-
 def ensure_parallelism(df, min_partitions: int | None = None):
     """Spread ``df`` over at least ``min_partitions`` tasks (default: the cluster's parallelism).
 

@@ -1,6 +1,5 @@
 """Physical plans: parsing and scoring stay narrow and JVM-side; filters reach the scan."""
 
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from mailsift.operators import models, parse

@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from mailsift.plans.ingest import tagged_messages
 from mailsift.sources.export_csv import read_export_csv
