@@ -26,3 +26,29 @@ def test_train_then_predict(workdir, spark):
     responses = read_json_responses(spark, out)
     requests = spark.read.parquet(folder + "/predict_requests.parquet")
     assert responses.count() == requests.select("request_id").distinct().count()
+
+
+def test_preprocess(workdir, spark):
+    export, tree = os.path.join(workdir, "export"), os.path.join(workdir, "tree")
+    os.makedirs(export)
+    # Invented export records and message files.
+    with open(os.path.join(export, "part-1.csv"), "w", encoding="utf-8") as fh:
+        fh.write('"file","message"\n"box/inbox/1.","From: a\nX-FileName: a.nsf\n\nhello ""there"""\n')
+        fh.write('"box/inbox/2.","From: b\nX-FileName: b.pst\n\nbye"\n')
+    for rel, data in [("tagged/hr/1.txt", b"From: c\r\nX-FileName: c.nsf\r\n\r\nnew policy"),
+                      ("tagged/misc/2.txt", b"From: d\r\nX-FileName: d.nsf\r\n\r\nother")]:
+        path = os.path.join(tree, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(data)
+    untagged, tagged = os.path.join(workdir, "untagged"), os.path.join(workdir, "tagged")
+    env = dict(os.environ, PYTHONPATH=REPO, PYSPARK_SUBMIT_ARGS="--master local[2] --conf spark.ui.enabled=false pyspark-shell")
+    run = subprocess.run([sys.executable, "-m", "mailsift", "preprocess", "--export", export, "--tree", tree,
+                          "--untagged-out", untagged, "--tagged-out", tagged, "--category", "tagged/hr"],
+                         env=env, capture_output=True, text=True, timeout=600)
+    assert run.returncode == 0, run.stderr[-2000:]
+    rows = {r["from_addr"]: r for r in spark.read.parquet(untagged).collect()}
+    assert rows["a"]["body"] == '\n\nhello "there"' and rows["a"]["tag"] == ""
+    assert rows["b"]["body"] is None
+    tags = {r["from_addr"]: r["tag"] for r in spark.read.parquet(tagged).collect()}
+    assert tags == {"c": "tagged/hr", "d": None}
