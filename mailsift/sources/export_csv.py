@@ -48,9 +48,13 @@ def read_export_csv_stream(
     folder: str,
     schema: T.StructType = EXPORT_SCHEMA,
     max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """New CSV files of ``folder`` as a stream; each file is read once."""
-    reader = spark.readStream.options(**CSV_OPTIONS).schema(schema)
+    """New CSV files of ``folder`` as a stream; each file is read once.
+
+    ``options`` go to the file source, e.g. ``cleanSource`` to archive read files.
+    """
+    reader = spark.readStream.options(**CSV_OPTIONS).options(**(options or {})).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(folder)

@@ -50,17 +50,24 @@ def list_file_tree_stream(
     spark: SparkSession,
     root: str,
     max_files_per_trigger: int | None = None,
+    max_file_age: str = "36500d",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Files landing below ``root`` as a stream, each file read once.
 
-    ``maxFileAge`` is lifted so that a file landing late with an old
-    modification time is still read.
+    ``max_file_age`` is long by default so that a file landing late with an
+    old modification time is still read.  The source remembers every file
+    younger than that on the driver, so for trees of many millions of files
+    land them in an inbox that is archived after reading (``options`` such as
+    ``{"cleanSource": "archive", "sourceArchiveDir": ...}``) and choose the
+    shortest age that still covers the latest arrival.
     """
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("maxFileAge", "36500d")
+        .option("maxFileAge", max_file_age)
+        .options(**(options or {}))
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
