@@ -10,7 +10,7 @@ from mailsift.functions.headers import body_compat, header_compat
 from mailsift.functions.paths import mailbox_of
 from mailsift.functions.requests import request_body, request_is_valid
 from mailsift.operators import models
-from mailsift.sources.sinks import write_json_lines, write_parquet_overwrite
+from mailsift.sources.sinks import read_json_responses, write_json_lines, write_parquet_overwrite
 
 
 def scan_requests(requests: DataFrame) -> DataFrame:
@@ -39,13 +39,16 @@ def predict_requests_batch(spark: SparkSession, requests: DataFrame, model_path:
                            output_path: str | None = None) -> DataFrame:
     """Score a request log with the stored model; write responses as JSON lines.
 
-    The model is loaded once on the driver and applied as one projection.
+    The model is loaded once on the driver and applied as one projection.  With
+    ``output_path`` the written responses are returned (read back), so using the
+    result does not score the log a second time.
     """
     model, _ = models.load_model(model_path)
     scored = score_requests(model, requests)
-    if output_path:
-        write_json_lines(scored, output_path)
-    return scored
+    if not output_path:
+        return scored
+    write_json_lines(scored, output_path)
+    return read_json_responses(spark, output_path)
 
 
 def classify_export(spark: SparkSession, export: DataFrame, model_path: str, output_path: str,

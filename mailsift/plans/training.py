@@ -63,7 +63,8 @@ def train_and_evaluate(parsed: DataFrame, model_path: str | None = None,
     classes = features.class_counts(train)
     model = models.fit_model(train, model_type, classes=classes)
     scored = models.score(model, test_rows(split), keep=["file", "tag"])
-    confusion = evaluate.confusion_counts(scored)
+    # At most classes x classes rows, shared by the metrics and the caller.
+    confusion = evaluate.confusion_counts(scored).persist()
     n_train = sum(rows for _, rows in classes)
     metrics = evaluate.overall_metrics(confusion).select(
         F.lit(model_type).alias("model_type"),
