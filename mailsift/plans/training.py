@@ -10,7 +10,7 @@ from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.config import DEFAULT_MODEL_TYPE, MODEL_TYPES, SPLIT_SEED, TRAIN_PERCENT, VOCABULARY_SIZE
+from mailsift.config import DEFAULT_MODEL_TYPE, MODEL_TYPES, SPLIT_SEED, TRAIN_PERCENT
 from mailsift.operators import evaluate, features, models
 from mailsift.operators.split import split_set
 from mailsift.session import checkpoint_root
@@ -118,7 +118,6 @@ def compare_classifiers(parsed: DataFrame, model_types: Sequence[str] = MODEL_TY
 
 __all__ = [
     "TrainingResult",
-    "VOCABULARY_SIZE",
     "compare_classifiers",
     "fit_and_score",
     "labelled_split",
