@@ -134,3 +134,36 @@ def test_compare_classifiers_beat_majority_class(spark):
     for r in table:
         assert r["test_rows"] == len(tags)
         assert r["accuracy"] >= majority
+
+
+@pytest.mark.parametrize(
+    "model_type",
+    ["NaiveBayes", "LogisticRegression", "DecisionTreeClassifier", "RandomForestClassifier",
+     "MultilayerPerceptronClassifier"],
+)
+def test_every_model_type_reloads_identically(spark, workdir, model_type):
+    parsed = read_table(spark, data_dir("sf0.001"), "parsed_mail")
+    split = training.labelled_split(parsed)
+    model = models.fit_model(training.train_rows(split), model_type)
+    path = workdir + "/" + model_type
+    models.save_model(model, path)
+    loaded, labels = models.load_model(path)
+    assert labels == models.model_labels(model)
+    test = training.test_rows(split)
+
+    def rows(m):
+        return sorted((r["file"], tuple(r["probability"]), r["prediction"])
+                      for r in models.score(m, test, keep=["file"]).collect())
+
+    assert rows(model) == rows(loaded)
+
+
+def test_remaining_classifier_settings():
+    nb = models.make_classifier("NaiveBayes", 500, 7)
+    assert nb.getSmoothing() == 1.0 and nb.getModelType() == "multinomial"
+    dt = models.make_classifier("DecisionTreeClassifier", 500, 7)
+    assert (dt.getMaxDepth(), dt.getMaxBins(), dt.getImpurity()) == (5, 32, "gini")
+    rf = models.make_classifier("RandomForestClassifier", 500, 7)
+    assert rf.getBootstrap() and rf.getFeatureSubsetStrategy() == "auto" and rf.getImpurity() == "gini"
+    mlp = models.make_classifier("MultilayerPerceptronClassifier", 500, 7)
+    assert mlp.getTol() == 1e-3 and mlp.getBlockSize() == 128
