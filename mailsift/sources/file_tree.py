@@ -97,9 +97,10 @@ def decode_files(listing: DataFrame) -> DataFrame:
 def union_depth_scans(listing: DataFrame, root: str, depths: int = 4) -> DataFrame:
     """Rows of a ``UNION ALL`` of whole-file scans of ``root/*``, ``root/*/*`` ... ``depths``.
 
-    Older tree readers collected files with one glob per depth; a glob that
-    matches a folder also reads the files directly in it, so a file at depth
-    ``d`` below ``root`` is read by the globs of depth ``d`` and ``d - 1``.  The
+    A reader that takes one glob per depth reads a file at depth ``d`` below
+    ``root`` twice: through the glob of depth ``d`` and through the glob of
+    depth ``d - 1``, which matches its folder and reads the files directly in
+    it.  Parsed tables written that way hold such repeats.  The
     same multiset is produced here from one recursive listing: each readable
     file is repeated once per glob that would read it (column ``glob_depth``),
     duplicates kept.  Prefer ``list_file_tree``, which reads each file once.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mailsift.functions.headers import body_compat, body_strict, header_compat, header_strict, parse_message
 
 INDENT = " " * 12
-# An invented message, indented as the legacy test message was; no Message-ID line.
+# An invented message with every line indented by twelve spaces; no Message-ID line.
 INDENTED = (
     "\n"
     + "\n".join(
