@@ -114,3 +114,23 @@ def test_request_stream_with_bounded_dedup_state(spark, workdir):
         live.predict_request_stream(spark, stream, model_path, out, ckpt, dedup_horizon="1 day").awaitTermination()
     ids = sorted(r["request_id"] for r in spark.read.parquet(out).collect())
     assert ids == [1, 2, 3]
+
+
+def test_export_stream_stopped_midway_resumes_exactly(spark, workdir):
+    import time
+
+    watch, out, ckpt = (os.path.join(workdir, n) for n in ("in", "out", "ckpt"))
+    # Invented records, one small file each.
+    rows = [(f"b/{i}.", f"From: u{i}\nX-FileName: u.nsf\n\nmessage {i}") for i in range(6)]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], "file string, message string").coalesce(1).write.mode("append") \
+            .options(header=True, quoteAll=True, escape='"').csv(watch)
+    query = live.ingest_export_stream(spark, watch, out, ckpt, trigger={"processingTime": "0 seconds"},
+                                      max_files_per_trigger=1)
+    deadline = time.time() + 120
+    while (query.lastProgress is None or query.lastProgress["numInputRows"] == 0) and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    live.ingest_export_stream(spark, watch, out, ckpt).awaitTermination()
+    everything = spark.createDataFrame(rows, "file string, message string")
+    assert _rows(spark.read.parquet(out)) == _rows(parse_untagged(everything))
