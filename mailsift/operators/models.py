@@ -123,7 +123,12 @@ def score(model: PipelineModel, df: DataFrame, body_col: str = "body", keep: Seq
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Store ``model`` at ``path``, replacing any model there."""
+    """Store ``model`` at ``path``, replacing any model there.
+
+    Replacing is not atomic: a reader loading ``path`` during the write can fail.
+    While a model is in service, write the new one to a new path and point the
+    scoring jobs at it.
+    """
     model.write().overwrite().save(path)
 
 
