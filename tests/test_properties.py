@@ -55,3 +55,30 @@ def test_naive_bayes_scores_do_not_depend_on_partitioning(spark):
         results.append(sorted((r["file"], tuple(round(p, 12) for p in r["probability"]), r["prediction"])
                               for r in scored.collect()))
     assert results[0] == results[1] == results[2]
+
+
+HEADER_NAMES = [name for name, _ in HEADER_COLUMNS]
+PIECES = [n + ":" for n in HEADER_NAMES] + ["nsf", "\n", "\r", "\r\n", " ", "  ", "a", "To", "X-", "pst", "é"]
+
+
+def _compat_rules(message, eol):
+    """The first-match rules stated in plain Python."""
+    if message is None:
+        return [None] * 16
+    values = []
+    for name in HEADER_NAMES:
+        marker = name + ":"
+        values.append(message.split(marker)[1].split(eol)[0].strip(" ") if marker in message else None)
+    tail = message.split("X-FileName:")[1] if "X-FileName:" in message else None
+    values.append(tail.split("nsf")[1] if tail is not None and "nsf" in tail else None)
+    return values
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1, max_size=30),
+       st.sampled_from(["\n", "\r"]))
+def test_compat_parse_matches_stated_rules(spark, messages, eol):
+    df = spark.createDataFrame([(i, m) for i, m in enumerate(messages)], "id int, message string")
+    rows = df.select("id", *parse_message(F.col("message"), eol=eol)).orderBy("id").collect()
+    for row, message in zip(rows, messages):
+        assert list(row)[1:] == _compat_rules(message, eol), message
