@@ -77,6 +77,8 @@ def fit_model(
     tokens = feat.filtered_tokens(train)
     terms = feat.vocabulary_list(feat.fit_vocabulary(tokens, vocabulary_size))
     labels = [tag for tag, _ in (classes if classes is not None else feat.class_counts(train))]
+    if not labels:
+        raise ValueError("no labelled training rows: every row has a NULL body or tag, or the split left none")
     classifier = make_classifier(model_type, max(len(terms), 1), max(len(labels), 2), seed)
     stages = [
         tokenizer,

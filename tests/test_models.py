@@ -167,3 +167,9 @@ def test_remaining_classifier_settings():
     assert rf.getBootstrap() and rf.getFeatureSubsetStrategy() == "auto" and rf.getImpurity() == "gini"
     mlp = models.make_classifier("MultilayerPerceptronClassifier", 500, 7)
     assert mlp.getTol() == 1e-3 and mlp.getBlockSize() == 128
+
+
+def test_fitting_without_rows_fails_clearly(spark):
+    empty = spark.createDataFrame([], "body string, tag string")
+    with pytest.raises(ValueError, match="no labelled training rows"):
+        models.fit_model(empty, "NaiveBayes")
