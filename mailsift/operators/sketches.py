@@ -56,3 +56,25 @@ def approx_length_quantiles(parsed: DataFrame, group: str = "tag", accuracy: int
         F.col("q")[1].cast("int").alias("p90"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+def request_latency_quantiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per client: distinct requests with both times, approximate median and 95th percentile delay, exact maximum.
+
+    Delay is ``received_at - sent_at`` in seconds, one value per distinct
+    request (deliveries sharing an id are copies).  The 95th percentile and the
+    maximum show how long a watermark on ``sent_at`` must wait.
+    """
+    distinct = requests.dropDuplicates(["request_id"]).where(
+        F.col("sent_at").isNotNull() & F.col("received_at").isNotNull()
+    )
+    delay = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("sent_at"))
+    seconds = (delay / 1_000_000).alias("delay")
+    q = F.percentile_approx(F.col("delay"), [0.5, 0.95], accuracy)
+    agg = distinct.select("client", seconds).groupBy("client").agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"), q.alias("q"), F.max("delay").alias("max_seconds")
+    )
+    return agg.select(
+        "client", "requests",
+        F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p95_seconds"), "max_seconds",
+    )

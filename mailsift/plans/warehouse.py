@@ -200,6 +200,11 @@ def body_length_quantiles_by_folder(spark: SparkSession, folder: str) -> DataFra
     return sketches.approx_length_quantiles(_parsed(spark, folder).select("tag", "body"))
 
 
+def request_latency_by_client(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile delivery delay, and the maximum, per client."""
+    return sketches.request_latency_quantiles(_requests(spark, folder))
+
+
 # Models --------------------------------------------------------------------
 
 def _classify(spark, folder, model_type):

@@ -57,3 +57,26 @@ def test_body_length_quantiles_rank_error(spark):
             hi = sum(x <= v for x in values)
             target = q * len(values)
             assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1
+
+
+def test_request_latency_rank_error(spark):
+    folder = data_dir("sf0.1")
+    got = {r["client"]: r for r in warehouse.request_latency_by_client(spark, folder).collect()}
+    rows = read_table(spark, folder, "predict_requests").dropDuplicates(["request_id"]).collect()
+    delays = {}
+    for r in rows:
+        if r["sent_at"] is not None and r["received_at"] is not None:
+            delays.setdefault(r["client"], []).append((r["received_at"] - r["sent_at"]).total_seconds())
+    assert set(got) == set(delays)
+    for client, values in delays.items():
+        values.sort()
+        row = got[client]
+        assert row["requests"] == len(values)
+        assert abs(row["max_seconds"] - values[-1]) < 1e-6
+        for q, col in ((0.5, "p50_seconds"), (0.95, "p95_seconds")):
+            v = row[col]
+            assert any(abs(v - x) < 1e-6 for x in values)
+            lo = sum(x < v - 1e-6 for x in values) + 1
+            hi = sum(x <= v + 1e-6 for x in values)
+            target = q * len(values)
+            assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1
