@@ -38,16 +38,30 @@ def _between_first_and_second(text: Column, marker: str) -> Column:
     return F.split_part(text, F.lit(marker), F.lit(2))
 
 
+def _literal(text: str) -> str:
+    return r"\Q" + text + r"\E"
+
+
+def _not_in(text: str) -> str:
+    return "[^" + "".join(f"\\x{{{ord(c):X}}}" for c in text) + "]"
+
+
 def header_compat(message: Column, name: str, eol: str = "\n") -> Column:
     """Value of header ``name`` under the first-match rules.
 
-    ``split_part`` yields ``""`` rather than NULL for a missing marker, so the
-    ``contains`` guard is what turns an absent header into NULL.
+    One regular-expression search per header: from the first ``name:`` the
+    value runs lazily to the nearest of the line ending, the next ``name:`` or
+    the end of the text.  ``regexp_extract`` yields ``""`` rather than NULL when
+    nothing matches, so the ``contains`` guard is what turns an absent header
+    into NULL.
     """
     marker = name + ":"
-    segment = _between_first_and_second(message, marker)
-    value = F.split_part(segment, F.lit(eol), F.lit(1))
-    return F.when(message.contains(marker), F.trim(value))
+    stop = "(?:" + _literal(marker) + "|" + _literal(eol) + r"|\z)"
+    if len(eol) == 1:
+        pattern = _literal(marker) + "(" + _not_in(eol) + "*?)" + stop
+    else:
+        pattern = _literal(marker) + "((?s:.)*?)" + stop
+    return F.when(message.contains(marker), F.trim(F.regexp_extract(message, pattern, 1)))
 
 
 def body_compat(message: Column) -> Column:

@@ -67,6 +67,9 @@ def test_indented_message_compat(spark):
         ("Subject: Re Subject: x\n", "\n", "Subject", "Re"),
         ("From: a\r\nTo: b\r\n", "\n", "From", "a\r"),
         ("From: a\nTo: b\n", "\r", "From", "a\nTo: b\n"),
+        ("From: a\r\nTo: b\r\n", "\r\n", "From", "a"),
+        ("From: a\r\nFrom: b", "\r\n", "From", "a"),
+        ("From:", "\n", "From", ""),
         (None, "\n", "From", None),
     ],
 )
