@@ -1,6 +1,6 @@
 """Command line for the three stages: ``preprocess``, ``train`` and ``predict`` (batch or stream).
 
-Run with ``spark-submit -m``-style launchers or plainly::
+Run with ``python -m mailsift`` (Spark settings from ``PYSPARK_SUBMIT_ARGS`` or ``spark-defaults.conf``)::
 
     python -m mailsift preprocess --export s3://b/export --tree s3://b/tagged \\
         --untagged-out s3://b/parsed_untagged --tagged-out s3://b/parsed_tagged
