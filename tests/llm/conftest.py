@@ -1,0 +1,42 @@
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+WORDS = "the of and in to is was that river stone light moved over under quiet house window letter found early".split()
+
+
+def sentence(seed: int, n: int) -> str:
+    """Made-up prose of ``n`` words."""
+    return " ".join(WORDS[(seed * 7 + i * i + i * seed) % len(WORDS)] for i in range(n))
+
+
+@pytest.fixture(scope="session")
+def odd_documents(spark):
+    """Documents with NULLs in every column, empty and long texts, ties, repeated rows, and extra columns with awkward names."""
+    long = sentence(3, 9000)
+    texts = [
+        None, "", " \t\r\n", "one", "One\x0bword", "a b", "a  b\n", "ab", "A B", "tab\there", "no break", "x\x1cy z", "tab here",
+        long, long + " ", long.replace(" ", "\n"), long + " end", sentence(5, 120), sentence(5, 120) + " more", sentence(5, 119), sentence(8, 60),
+        "line one\nline one\n\n\nline two\nline one", "é ü ß 漢字 emoji \U0001f600 done", "a a a a a a a a", "w1 w2 w3 w1 w2 w3 w4",
+    ]
+    rows = [(i, t, ["en", None, "fr"][i % 3], ["web", None, "books", "a", "Z"][i % 5], i, "k") for i, t in enumerate(texts)]
+    rows += [rows[17], rows[17], rows[3], (None, "nobody's text", None, None, None, None), (None, sentence(5, 120), "en", "web", 1, "k")]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, size bigint, kept string").repartition(3)
+
+
+@pytest.fixture(scope="session", params=["odd", "small"])
+def documents(request, spark, odd_documents):
+    if request.param == "odd":
+        return odd_documents
+    return spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+
+
+@pytest.fixture(scope="session")
+def no_documents(odd_documents):
+    return odd_documents.where(F.lit(False))
+
+
+@pytest.fixture(scope="session")
+def tokeniser():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
