@@ -12,7 +12,9 @@ sequences whose lengths are powers of two, so there is no padding.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,15 @@ ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _TOKENISERS: dict[str, "WordTokeniser"] = {}
 
 
+def _byte_letters() -> dict[int, str]:
+    """Byte-level vocabularies write printable bytes as themselves and all others as the letters from U+0100 on."""
+    others = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
 class WordTokeniser:
     """Token ids of texts, word by word with a cache, for tokenisers that treat white space only as a boundary."""
 
@@ -42,33 +53,52 @@ class WordTokeniser:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokeniser = Tokenizer.from_file(path)
-        self.cache: dict[str, np.ndarray] = {}
-
-    def _encode(self, word: str) -> np.ndarray:
-        if word.isascii() and word.isalpha() and word.islower():  # one piece for the model, nothing to normalise
-            return np.array([t.id for t in self.tokeniser.model.tokenize(word)], np.uint32)
-        return np.array(self.tokeniser.encode(word, add_special_tokens=False).ids, np.uint32)
-
-    def word(self, word: str) -> np.ndarray:
-        """Ids of ``word``.  Its core and the punctuation behind it are looked up apart: no token spans letters and punctuation."""
-        found = self.cache.get(word)
+        self.clear()
+
+    def clear(self) -> None:
+        self.places: dict[str, int] = {}
+        self.flat, self.firsts, self.sizes = array("I"), array("q"), array("q")
+
+    def _letters(self, word: str) -> list[int]:
+        """Ids of a word of letters; one piece for the model if lower-casing leaves letters only."""
+        lower = word.lower()
+        if not word.isascii() and ("\u03a3" in word or not lower.isalpha() or not is_normalized("NFC", word)):
+            return self.tokeniser.encode(word, add_special_tokens=False).ids
+        piece = lower if lower.isascii() else lower.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [t.id for t in self.tokeniser.model.tokenize(piece)]
+
+    def place(self, word: str) -> int:
+        """Number of ``word`` in the cache.  Letters and the punctuation behind them are looked up apart: no token spans both."""
+        found = self.places.get(word)
         if found is None:
             core = word.rstrip(ASCII_PUNCTUATION)
-            if core == word or not core or not core.isalpha() or not core.isascii():
-                found = self._encode(word)
+            if not core.isalpha():
+                ids = self.tokeniser.encode(word, add_special_tokens=False).ids
+            elif core == word and word.islower():
+                ids = self._letters(word)
             else:
-                found = np.concatenate((self.word(core.lower()), self.word(word[len(core):])))
-            if len(self.cache) >= MOST_CACHED:
-                self.cache.clear()
-            self.cache[word] = found
+                ids = []
+                for part in (core.lower() if core.isascii() else core, word[len(core):]):
+                    if part == word:
+                        ids = self._letters(word)
+                    elif part:
+                        at = self.place(part)
+                        ids += self.flat[self.firsts[at]: self.firsts[at] + self.sizes[at]]
+            found = self.places[word] = len(self.sizes)
+            self.firsts.append(len(self.flat))
+            self.sizes.append(len(ids))
+            self.flat.extend(ids)
         return found
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text followed by the end token, and where each text starts."""
         words = split_words(texts)
-        ids = [self.word(w) for w in words.vocabulary.to_pylist()]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat, firsts = np.concatenate([*ids, np.zeros(0, np.uint32)]), lengths_to_starts(sizes)[:-1]
+        if len(self.places) > MOST_CACHED:
+            self.clear()
+        known = self.places.get
+        places = np.array([p if (p := known(w)) is not None else self.place(w) for w in words.vocabulary.to_pylist()], np.int64)
+        flat = np.array(self.flat, np.uint32)
+        sizes, firsts = (np.array(a, np.int64)[places] for a in (self.sizes, self.firsts))
         lengths = words.sums(sizes) + 1
         starts = lengths_to_starts(lengths)
         each = sizes[words.codes]
@@ -82,7 +112,7 @@ class WordTokeniser:
 
 def _tokens(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     tokeniser = _TOKENISERS.get(path) or _TOKENISERS.setdefault(path, WordTokeniser(path))
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", 16 << 20):
         ids, starts = tokeniser.texts(batch.column("text"))
         narrow = ids.astype("<u2") if tokeniser.tokeniser.get_vocab_size() <= 1 << 16 else ids.astype("<u4")
         packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [
