@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer, StopWordsRemover, StringIndexerModel
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer, SQLTransformer, StopWordsRemover, StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,9 +29,15 @@ def labelled_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("body").isNotNull() & F.col("tag").isNotNull())
 
 
-def tokenizer_stage(input_col: str = "body", output_col: str = "words") -> RegexTokenizer:
+def lower_case_stage(input_col: str = "body", output_col: str = "lower_body") -> SQLTransformer:
+    """Lower-cases with SQL, which ignores the JVM's default locale; the tokenizer's own option follows it."""
+    return SQLTransformer(statement=f"SELECT *, lower(`{input_col}`) AS `{output_col}` FROM __THIS__")
+
+
+def tokenizer_stage(input_col: str = "lower_body", output_col: str = "words") -> RegexTokenizer:
+    """Splits text that is already in lower case."""
     return RegexTokenizer(inputCol=input_col, outputCol=output_col, pattern=TOKEN_SPLIT_PATTERN,
-                          gaps=True, toLowercase=True, minTokenLength=1)
+                          gaps=True, toLowercase=False, minTokenLength=1)
 
 
 def stop_words_stage(input_col: str = "words", output_col: str = "filtered",
@@ -45,7 +51,7 @@ def tokenize(df: DataFrame, input_col: str = "body") -> DataFrame:
     The tokenizer stage fails on NULL, and the optimizer may evaluate it before
     a NULL filter placed upstream, so it reads a NULL-safe copy of the column.
     """
-    safe = df.withColumn("_token_text", F.coalesce(F.col(input_col), F.lit("")))
+    safe = df.withColumn("_token_text", F.lower(F.coalesce(F.col(input_col), F.lit(""))))
     return tokenizer_stage("_token_text").transform(safe).drop("_token_text")
 
 
@@ -62,7 +68,9 @@ def filtered_tokens(df: DataFrame, input_col: str = "body") -> DataFrame:
 def term_counts(tokens: DataFrame, filtered_col: str = "filtered") -> DataFrame:
     """``(term, occurrences)`` over all rows; map-side partial counts before the shuffle."""
     return (
-        tokens.select(F.explode(F.col(filtered_col)).alias("term"))
+        # explode_outer, since explode adds a filter that would compute the tokens a second time.
+        tokens.select(F.explode_outer(F.col(filtered_col)).alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
@@ -90,8 +98,11 @@ def vocabulary_list(vocabulary: DataFrame) -> list[str]:
 
 def count_vectorizer_model(terms: Sequence[str], input_col: str = "filtered",
                            output_col: str = "features") -> CountVectorizerModel:
-    """Stock model giving raw counts of ``terms``; unknown terms are ignored."""
-    return CountVectorizerModel.from_vocabulary(list(terms), inputCol=input_col, outputCol=output_col)
+    """Stock model giving raw counts of ``terms``; unknown terms are ignored.
+
+    Without terms the vocabulary is one empty word, which no text has, so a model falls back on how common the classes are.
+    """
+    return CountVectorizerModel.from_vocabulary(list(terms) or [""], inputCol=input_col, outputCol=output_col)
 
 
 def term_runs(tokens: DataFrame, terms: Sequence[str], keep: Sequence[str],

@@ -46,7 +46,7 @@ def make_classifier(model_type: str, num_features: int, num_classes: int, seed:
     """
     builders = {
         "NaiveBayes": lambda: NaiveBayes(modelType="multinomial", smoothing=1.0),
-        "LogisticRegression": lambda: LogisticRegression(maxIter=20, regParam=0.3, elasticNetParam=0.0),
+        "LogisticRegression": lambda: LogisticRegression(family="multinomial", maxIter=20, regParam=0.3, elasticNetParam=0.0),
         "DecisionTreeClassifier": lambda: DecisionTreeClassifier(seed=seed),
         "RandomForestClassifier": lambda: RandomForestClassifier(numTrees=10, seed=seed),
         "MultilayerPerceptronClassifier": lambda: MultilayerPerceptronClassifier(
@@ -81,6 +81,7 @@ def fit_model(
         raise ValueError("no labelled training rows: every row has a NULL body or tag, or the split left none")
     classifier = make_classifier(model_type, max(len(terms), 1), max(len(labels), 2), seed)
     stages = [
+        feat.lower_case_stage(),
         tokenizer,
         remover,
         feat.count_vectorizer_model(terms),

@@ -116,7 +116,8 @@ def top_terms_per_group(tokens: DataFrame, group_col: str = "tag", k: int = 20,
     group in each partition before the window's shuffle.
     """
     counts = (
-        tokens.select(group_col, F.explode(F.col(filtered_col)).alias("term"))
+        tokens.select(group_col, F.explode_outer(F.col(filtered_col)).alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy(group_col, "term")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )

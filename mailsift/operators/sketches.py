@@ -22,25 +22,28 @@ from mailsift.functions.paths import mailbox_of
 def approx_top_terms(tokens: DataFrame, k: int = 500, max_items_tracked: int = 16384,
                      filtered_col: str = "filtered") -> DataFrame:
     """About the ``k`` most frequent terms with estimated counts ``(term, occurrences)``."""
-    terms = tokens.select(F.explode(F.col(filtered_col)).alias("term"))
+    terms = tokens.select(F.explode_outer(F.col(filtered_col)).alias("term")).where(F.col("term").isNotNull())
     top = terms.agg(F.call_function("approx_top_k", F.col("term"), F.lit(k), F.lit(max_items_tracked)).alias("top"))
     return top.select(F.inline("top")).select(
         F.col("item").alias("term"), F.col("count").cast("bigint").alias("occurrences")
     )
 
 
-def approx_distinct_by_group(df: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """``(group, messages, senders)``: exact row count and HyperLogLog++ distinct estimate."""
+def approx_distinct_by_group(df: DataFrame, group: str, value: str, log_entries: int = 14) -> DataFrame:
+    """``(group, messages, senders)``: exact row count and distinct estimate.
+
+    A theta sketch is exact up to about 2 ** ``log_entries`` values, so small groups have no error.
+    """
     return df.groupBy(group).agg(
         F.count(F.lit(1)).cast("bigint").alias("messages"),
-        F.approx_count_distinct(F.col(value), rsd).cast("bigint").alias("senders"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.col(value), log_entries)).cast("bigint").alias("senders"),
     )
 
 
-def approx_distinct_senders(parsed_export: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_senders(parsed_export: DataFrame, log_entries: int = 14) -> DataFrame:
     """Per mailbox: messages and the estimated number of distinct ``From`` values."""
     with_box = parsed_export.select(mailbox_of(F.col("file")).alias("mailbox"), "from_addr")
-    return approx_distinct_by_group(with_box, "mailbox", "from_addr", rsd)
+    return approx_distinct_by_group(with_box, "mailbox", "from_addr", log_entries)
 
 
 def approx_length_quantiles(parsed: DataFrame, group: str = "tag", accuracy: int = 10_000) -> DataFrame:

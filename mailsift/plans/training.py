@@ -93,7 +93,7 @@ def compare_classifiers(parsed: DataFrame, model_types: Sequence[str] = MODEL_TY
     tokens = features.filtered_tokens(train)
     terms = features.vocabulary_list(features.fit_vocabulary(tokens))
     labels = [tag for tag, _ in features.class_counts(train)]
-    featurizer = PipelineModel(stages=[tokenizer, remover, features.count_vectorizer_model(terms),
+    featurizer = PipelineModel(stages=[features.lower_case_stage(), tokenizer, remover, features.count_vectorizer_model(terms),
                                        features.string_indexer_model(labels)])
     checkpoint_root(parsed.sparkSession)
     train_features = featurizer.transform(train).select("features", "label").checkpoint(eager=True)

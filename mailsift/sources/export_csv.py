@@ -16,6 +16,9 @@ EXPORT_SCHEMA = T.StructType(
     [T.StructField("file", T.StringType()), T.StructField("message", T.StringType())]
 )
 
+# A NUL character is not allowed in mail.
+NULL_MARKER = "\x00NULL"
+
 CSV_OPTIONS: dict[str, str] = {
     "header": "true",
     "multiLine": "true",
@@ -26,6 +29,9 @@ CSV_OPTIONS: dict[str, str] = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # An empty field is an empty string; only this marker, which mail cannot hold, is NULL.
+    "nullValue": NULL_MARKER,
+    "emptyValue": "",
 }
 
 

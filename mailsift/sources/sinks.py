@@ -31,5 +31,5 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 
 def read_json_responses(spark: SparkSession, path: str, schema: T.StructType = RESPONSE_SCHEMA) -> DataFrame:
-    """Read JSON-lines responses back with a declared schema."""
-    return spark.read.schema(schema).json(path)
+    """Read JSON-lines responses back with a declared schema; bodies may have any length."""
+    return spark.read.schema(schema).option("maxStringLen", str(2**31 - 1)).json(path)

@@ -7,8 +7,8 @@ seen (use the RocksDB state store for large id sets), and with
 ``dedup_horizon`` the state is bounded by a watermark on ``received_at``.
 
 ``hourly_folder_counts_stream`` counts distinct requests per hour of
-``sent_at`` and predicted folder.  A watermark of ``lateness`` on ``sent_at``
-bounds both the deduplication and the aggregation state; requests arriving up
+``sent_at`` and predicted folder.  A watermark of ``lateness`` on the earlier of
+``sent_at`` and ``received_at``, which no wrong client clock can push ahead, bounds both the deduplication and the aggregation state; requests arriving up
 to that long after they were sent still count in their own hour.  Counts are
 emitted in update mode and appended, tagged with the micro-batch id, to a
 Parquet log; ``read_hourly_counts`` keeps the newest value per key, so a
@@ -53,17 +53,21 @@ def predict_request_stream(spark: SparkSession, requests: DataFrame, model_path:
 
 
 def hourly_folder_counts_stream(spark: SparkSession, requests: DataFrame, model_path: str, output_path: str,
-                                checkpoint: str, lateness: str = "3 days", trigger: dict | None = None,
+                                checkpoint: str, lateness: str = "3 days 1 hour", trigger: dict | None = None,
                                 name: str | None = None) -> StreamingQuery:
-    """Append per-micro-batch updates of ``(hour, prediction, requests)`` to a Parquet log."""
+    """Append per-micro-batch updates of ``(clock_hour, hour, prediction, requests)`` to a Parquet log.
+
+    ``hour`` is that of ``sent_at``.  ``clock_hour`` differs from it only for requests dated after their arrival.
+    """
     model, _ = models.load_model(model_path)
-    timed = requests.where(F.col("sent_at").isNotNull()).withWatermark("sent_at", lateness)
-    distinct = timed.dropDuplicates(["request_id", "sent_at"])
-    scored = models.score(model, _bodies(distinct), keep=["request_id", "sent_at"])
-    counts = scored.groupBy(F.window("sent_at", "1 hour").alias("w"), "prediction").agg(
+    timed = requests.where(F.col("sent_at").isNotNull()).withColumn("clock", F.least("sent_at", "received_at"))
+    distinct = timed.withWatermark("clock", lateness).dropDuplicates(["request_id", "clock"])
+    bodies = distinct.select("request_id", "sent_at", "clock", request_body(F.col("payload")).alias("body"))
+    scored = models.score(model, bodies, keep=["request_id", "sent_at", "clock"])
+    counts = scored.groupBy(F.window("clock", "1 hour").alias("w"), F.date_trunc("hour", "sent_at").alias("hour"), "prediction").agg(
         F.count(F.lit(1)).alias("requests")
     )
-    updates = counts.select(F.col("w.start").alias("hour"), "prediction", F.col("requests").cast("bigint"))
+    updates = counts.select(F.col("w.start").alias("clock_hour"), "hour", "prediction", F.col("requests").cast("bigint"))
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(output_path)
@@ -78,9 +82,10 @@ def hourly_folder_counts_stream(spark: SparkSession, requests: DataFrame, model_
 
 
 def read_hourly_counts(spark: SparkSession, output_path: str) -> DataFrame:
-    """Current ``(hour, prediction, requests)``: the newest update of every key."""
+    """Current ``(hour, prediction, requests)``: the newest update of every key, summed over clock hours."""
     log = spark.read.parquet(output_path)
     newest = F.row_number().over(
-        Window.partitionBy("hour", "prediction").orderBy(F.desc("batch_id"), F.desc("requests"))
+        Window.partitionBy("clock_hour", "hour", "prediction").orderBy(F.desc("batch_id"), F.desc("requests"))
     )
-    return log.withColumn("_n", newest).where(F.col("_n") == 1).select("hour", "prediction", "requests")
+    current = log.withColumn("_n", newest).where(F.col("_n") == 1)
+    return current.groupBy("hour", "prediction").agg(F.sum("requests").alias("requests"))

@@ -5,34 +5,8 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.headers import body_compat, body_strict, header_compat, header_strict, parse_message
 
-INDENT = " " * 12
-# An invented message with every line indented by twelve spaces; no Message-ID line.
-INDENTED = (
-    "\n"
-    + "\n".join(
-        INDENT + line
-        for line in [
-            "Date: Fri, 5 Mar 2021 08:00:00 -0500 (EST)",
-            "From: ada@example.com",
-            "To: bo@example.com",
-            "Subject: weekly plan",
-            "Mime-Version: 1.0",
-            "Content-Type: text/plain; charset=utf-8",
-            "Content-Transfer-Encoding: 8bit",
-            "X-From: Ada Example",
-            "X-To: Bo Example",
-            "X-cc: ",
-            "X-bcc: ",
-            "X-Folder: \\Ada's drafts",
-            "X-Origin: Example-A",
-            "X-FileName: ada.nsf",
-        ]
-    )
-    + "\n\n"
-    + INDENT
-    + "See you at nine\n"
-    + INDENT
-)
+# A made-up message whose first line names the mailbox file; quoted lines below hold other names.
+FILE_NAME_FIRST = "X-FileName: mara.nsf\nplease transfer the list\n> From: old@site.example Subject: list\nX-To: crew\nDate:\n"
 
 
 def _one(spark, message, expr):
@@ -40,19 +14,14 @@ def _one(spark, message, expr):
     return df.select(expr(F.col("message")).alias("v")).first()["v"]
 
 
-def test_indented_message_compat(spark):
-    df = spark.createDataFrame([(INDENTED,)], "message string")
+def test_first_match_takes_names_anywhere(spark):
+    df = spark.createDataFrame([(FILE_NAME_FIRST,)], "message string")
     row = df.select(*parse_message(F.col("message"))).first().asDict()
-    assert row["message_id"] is None
-    assert row["sent_date"] == "Fri, 5 Mar 2021 08:00:00 -0500 (EST)"
-    assert row["from_addr"] == "ada@example.com"
-    assert row["to_addrs"] == "bo@example.com"
-    assert row["subject"] == "weekly plan"
-    assert row["content_type"] == "text/plain; charset=utf-8"
-    assert row["x_cc"] == "" and row["x_bcc"] == ""
-    assert row["x_folder"] == "\\Ada's drafts"
-    assert row["x_filename"] == "ada.nsf"
-    assert row["body"] == "\n\n" + INDENT + "See you at nine\n" + INDENT
+    assert row["from_addr"] == "old@site.example Subject: list" and row["subject"] == "list"
+    assert row["to_addrs"] == "crew" and row["x_to"] == "crew"
+    assert row["sent_date"] == "" and row["message_id"] is None
+    assert row["x_filename"] == "mara.nsf"
+    assert row["body"] == "\nplease tra"
 
 
 @pytest.mark.parametrize(

@@ -1,46 +1,78 @@
 """Classifiers: exact naive Bayes on a tiny set, invariants for the other four, storage."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from mailsift.config import STOP_WORDS
 from mailsift.operators import features, models
 from mailsift.plans import training
 from mailsift.sources.tables import read_table
 
-# Invented training rows: two folders separated by one word.
+# Made-up mail: classes of unequal size, a repeated row, a row without any term, and below a folder that training never saw.
 TRAIN = [
-    ("invoice is urgent", "billing"),
-    ("invoice is attached", "billing"),
-    ("invoice is overdue", "billing"),
-    ("invitation is urgent", "social"),
-    ("invitation is attached", "social"),
-    ("invitation is open", "social"),
+    ("refund parcel refund", "orders"), ("refund parcel refund", "orders"), ("parcel late", "orders"), ("Parcel LOST, late!", "orders"),
+    ("lunch in the garden", "private"), ("?!", "private"),
 ]
-TEST = [("Is my invoice attached", "billing"), ("Is my invitation attached", "social")]
+HELD_OUT = [("late refund", "orders"), ("garden parcel", "private"), ("passport", "travel")]
 
 
-def test_naive_bayes_tiny_set(spark):
-    train = spark.createDataFrame(TRAIN, "body string, tag string")
-    model = models.fit_model(train, "NaiveBayes")
-    assert models.model_labels(model) == ["billing", "social"]
-    vocab = model.stages[2].vocabulary
-    assert vocab[:3] == ["is", "invitation", "invoice"]
-    test = spark.createDataFrame(TEST, "body string, tag string")
-    rows = models.score(model, test, keep=["tag"]).orderBy("tag").collect()
-    assert [r["prediction"] for r in rows] == ["billing", "social"]
-    assert rows[0]["probability"] == pytest.approx([0.8, 0.2])
-    assert rows[1]["probability"] == pytest.approx([0.2, 0.8])
+def probabilities_by_hand(body):
+    """Multinomial naive Bayes with one added to every count."""
+    words = {tag: [w for b, t in TRAIN if t == tag for w in re.findall(r"\w+", b.lower()) if w not in STOP_WORDS] for tag in ("orders", "private")}
+    known = {w for ws in words.values() for w in ws}
+    weight = {}
+    for tag, seen in words.items():
+        weight[tag] = (sum(t == tag for _, t in TRAIN) + 1) / (len(TRAIN) + 2)
+        for w in re.findall(r"\w+", body.lower()):
+            if w in known:
+                weight[tag] *= (seen.count(w) + 1) / (len(seen) + len(known))
+    return [weight[t] / sum(weight.values()) for t in ("orders", "private")]
+
+
+def test_naive_bayes_by_hand(spark):
+    model = models.fit_model(spark.createDataFrame(TRAIN, "body string, tag string"), "NaiveBayes")
+    assert models.model_labels(model) == ["orders", "private"]
+    held_out = spark.createDataFrame(HELD_OUT, "body string, tag string")
+    rows = {r["body"]: r for r in models.score(model, held_out, keep=["tag"]).collect()}
+    for body, _ in HELD_OUT:
+        assert rows[body]["probability"] == pytest.approx(probabilities_by_hand(body))
+    assert rows["passport"]["prediction"] == "orders"
 
 
 def test_null_and_empty_bodies_are_kept(spark):
-    train = spark.createDataFrame(TRAIN, "body string, tag string")
-    model = models.fit_model(train, "NaiveBayes")
-    df = spark.createDataFrame([(1, None), (2, ""), (3, "unknown words only")], "id long, body string")
+    model = models.fit_model(spark.createDataFrame(TRAIN, "body string, tag string"), "NaiveBayes")
+    df = spark.createDataFrame([(1, None), (2, "")], "id long, body string")
     rows = {r["id"]: r for r in models.score(model, df, keep=["id"]).collect()}
     assert rows[1]["probability"] is None and rows[1]["prediction"] is None
-    assert rows[2]["probability"] == pytest.approx([0.5, 0.5])
-    assert rows[2]["prediction"] == "billing"
+    assert rows[2]["probability"] == pytest.approx([5 / 8, 3 / 8])
+
+
+@pytest.mark.parametrize("tags", [["a", "b"], ["a", "a"]])
+def test_logistic_regression_is_multinomial(spark, tags):
+    train = spark.createDataFrame([("red wine", tags[0]), ("blue sky", tags[1])] * 4, "body string, tag string")
+    model = models.fit_model(train, "LogisticRegression")
+    assert model.stages[-2].getFamily() == "multinomial"
+    assert all(len(r["probability"]) == len(set(tags)) for r in models.score(model, train).collect())
+
+
+def test_training_mail_without_terms(spark):
+    train = spark.createDataFrame([("!", "a"), ("", "a"), ("?", "b")], "body string, tag string")
+    row = models.score(models.fit_model(train, "NaiveBayes"), train.limit(1)).first()
+    assert row["probability"] == pytest.approx([3 / 5, 2 / 5])
+
+
+def test_tokens_do_not_depend_on_the_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale("tr", "TR"))
+    try:
+        words = features.tokenize(spark.createDataFrame([("INVOICE ID",)], "body string")).first()["words"]
+    finally:
+        locale.setDefault(before)
+    assert words == ["invoice", "id"]
 
 
 def test_unknown_model_type_raises(spark):

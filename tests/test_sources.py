@@ -5,7 +5,7 @@ import os
 import pytest
 
 from mailsift.plans.ingest import tagged_messages
-from mailsift.sources.export_csv import read_export_csv
+from mailsift.sources.export_csv import NULL_MARKER, read_export_csv
 from mailsift.sources.file_tree import list_file_tree, union_depth_scans
 from mailsift.sources.sinks import RESPONSE_SCHEMA, read_json_responses, write_json_lines, write_parquet_overwrite
 
@@ -16,6 +16,7 @@ RECORDS = [
     ("box-b/sent/3.", "   leading and trailing   "),
     ("box-b/sent/4.", "Привет, naïve 😀 \"x\""),
     ("box-c/x/5.", None),
+    ("box-c/x/6.", ""),
 ]
 
 
@@ -23,7 +24,7 @@ def test_csv_export_round_trip(spark, workdir):
     folder = os.path.join(workdir, "export")
     df = spark.createDataFrame(RECORDS, "file string, message string")
     df.repartition(3).write.options(header=True, quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False,
-                                    ignoreTrailingWhiteSpace=False).csv(folder)
+                                    ignoreTrailingWhiteSpace=False, nullValue=NULL_MARKER, emptyValue="").csv(folder)
     with open(os.path.join(folder, "_ignored.csv"), "w") as fh:
         fh.write('"file","message"\n"hidden","should not be read"\n')
     back = read_export_csv(spark, folder)
