@@ -1,8 +1,9 @@
 """Link documents whose word shingles overlap, without missing a pair.
 
-1. Signatures find who may be linked.  The shingles of a document are dealt to segments by hash.  Two sets that are similar enough differ
-   in fewer shingles than there are segments, so at least one segment that is not empty is the same in both.  Documents that
-   share such a segment are candidates; chains of them form candidate groups, and no link leaves its group.
+1. The rarest shingles find who may be linked.  Order all shingles from rare to frequent.  Two sets of which one shares at least T shingles with the
+   other have one in common among the first ``size - T + 1`` of each.  Documents that share such a shingle are candidates; chains of them form
+   candidate groups, and no link leaves its group.  A passage that many documents share comes last in the order, so it makes no candidates
+   unless it fills most of a document.
 2. A T-occurrence search finds the links in each group.  Each set asks an inverted index for the sets that occur in at least T of its
    lists.  Following DivideSkip, only the shorter lists are merged, and the sets found there are looked up in the long ones by binary
    search.  Large groups are dealt to pairs of blocks, so no task holds a group.
@@ -13,23 +14,18 @@ Equal sets are one node throughout, so copies are never compared with each other
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from fractions import Fraction
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.llm.components import connected
 from mailsift.llm.storage import stored
 from mailsift.llm.words import slices, split_words
 
-BAND_GROWTH = 1.5
-LEVELS = 8
+COUNTED = 2.5  # shingles whose frequency is counted, as a multiple of those in which linked sets can differ
 TASK_SETS = 128  # sets in a search task of small groups, and least size of a block
 MOST_BROADCAST_ROWS = 1_000_000
 
@@ -78,97 +74,51 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total], np.uint64)).view(np.int64)[0])
 
 
-@lru_cache(maxsize=None)
-def band_start(band: int) -> int:
-    return 1 if band == 0 else int(band_start(band - 1) * BAND_GROWTH) + 1
+def countable(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The shingles to count for a set, and how many of them, the most frequent ones, to leave out afterwards.
 
+    Only a fixed part of all possible shingles, those with small hashes, is put in order of frequency; the others follow in order of their hashes.  A
+    set that has too few of the first kind adds some of the others and leaves none out.
+    """
+    first = len(shingles) + -percent * len(shingles) // 100 + 1
+    small = int(np.searchsorted(shingles, U(min(2**64 - 1, int(COUNTED * (100 - percent) / 100 * 2**64)))))
+    return shingles[: max(first, small)], max(0, small - first)
 
-@lru_cache(maxsize=None)
-def band_segments(band: int, percent: int) -> tuple[int, int]:
-    """Most shingles in which two linked sets can differ if the larger is in ``band``, and the segments to use.
 
-    Segments outnumber the differences by more than those likely to be empty.
-    """
-    largest = band_start(band + 1) - 1
-    union = largest * 100 // percent
-    differ = union * (100 - percent) // 100
-    smallest = max(1, band_start(band) * percent // 100)
-    segments = differ + 2
-    while True:
-        empty = segments * math.exp(-smallest / segments)
-        if segments - empty - 2 * math.sqrt(empty) > differ + 1 or segments > 4 * differ + 8:
-            return differ, segments
-        segments += 1
-
-
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Numbers of which two linked, different sets share at least one.
-
-    A set takes part in its own band of sizes, and in the next if a linked set may be there.  Where so many segments are empty that an equal
-    one might be, the set deals its shingles again by another hash.  A pair fails a level only if both sets do, so both meet at the next.
-    """
-    size = len(shingles)
-    if size * 100 < percent * (size + 1) and size * 100 < percent * size + (100 - percent):
-        return np.zeros(0, np.uint64)
-    band = 0
-    while band_start(band + 1) <= size:
-        band += 1
-    bands = [band, band + 1] if size * 100 // percent >= band_start(band + 1) else [band]
-    found = []
-    for band in bands:
-        differ, segments = band_segments(band, percent)
-        for level in range(LEVELS):
-            spread = mixed(shingles + U(level) * D)
-            place = (spread >> U(32)) % U(segments)
-            content = mixed(spread)
-            low = np.bincount(place.astype(np.int64), weights=(content & U(0xFFFFFFFF)).astype(np.float64), minlength=segments)
-            high = np.bincount(place.astype(np.int64), weights=(content >> U(32)).astype(np.float64), minlength=segments)
-            full = (low > 0) | (high > 0)
-            enough = int(full.sum()) > differ
-            kept = np.flatnonzero(full if enough or level < LEVELS - 1 else np.ones(segments, bool))
-            salt = U((band * LEVELS + level) << 32)
-            found.append(mixed(mixed(low[kept].astype(np.uint64) * A + high[kept].astype(np.uint64)) + kept.astype(np.uint64) + salt))
-            if enough:
-                break
-    return np.concatenate(found)
-
-
-def _keys(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+def _keys(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         sets = shingle_sets(batch.column("text"), n)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_key, sets), pa.int64())],
-                                         ["doc_id", "n_shingles", "node"])
+        columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_key, sets), pa.int64()),
+                   pa.array([countable(s, percent)[1] for s in sets], pa.int64())]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "node", "left_out"])
 
 
-def _signature_rows(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _counted_shingles(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for batch in slices(batches, "text"):
-        nodes, numbers = [], []
+        nodes, found = [], []
         for shingles in shingle_sets(batch.column("text"), n):
             node = set_key(shingles)
-            if node not in seen:
+            if len(shingles) and node not in seen:
                 seen.add(node)
-                numbers.append(signatures(shingles, percent))
-                nodes.append(np.full(len(numbers[-1]), node, np.int64))
+                found.append(countable(shingles, percent)[0])
+                nodes.append(np.full(len(found[-1]), node, np.int64))
         if nodes:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(numbers).view(np.int64)), pa.array(np.concatenate(nodes))], ["signature", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(nodes))], ["shingle", "node"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by signature, link each node with the first of its signature."""
-    last, first = None, None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        signature, node = (c.to_numpy() for c in batch.columns)
-        starts = np.concatenate(([True], signature[1:] != signature[:-1]))
-        heads = node[np.maximum.accumulate(np.where(starts, np.arange(len(node)), 0))]
-        if last is not None and signature[0] == last:
-            heads[: np.argmax(np.append(starts[1:], True)) + 1] = first
-        last, first = signature[-1], heads[-1]
-        linked = heads != node
-        pairs = np.unique(np.stack((node[linked], heads[linked])), axis=1) if linked.any() else np.zeros((2, 0), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+def candidate_edges(texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of sets, ``node`` and ``head``, whose chains join all sets that share one of their rarest shingles.
+
+    ``classes`` has ``node`` and ``left_out`` of every set.  Shingles of a single set are dropped as soon as they are counted.
+    """
+    rows = texts.select("text").mapInArrow(lambda b: _counted_shingles(b, words, percent), "shingle bigint, node bigint")
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
+    shared = rows.repartition("shingle").distinct().withColumn("sharing", sharing).where("sharing > 1")
+    frequent_first = Window.partitionBy("node").orderBy(F.desc("sharing"), F.desc("shingle"))
+    rarest = shared.join(classes.select("node", "left_out"), "node").withColumn("place", F.row_number().over(frequent_first)).where("place > left_out")
+    head = F.min("node").over(Window.partitionBy("shingle"))
+    return rarest.select("node", head.alias("head")).where("node != head").distinct()
 
 
 def search(sets: list[np.ndarray], side: np.ndarray, copies: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -244,13 +194,12 @@ def link_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
-    keys = stored(texts.mapInArrow(lambda b: _keys(b, words), f"doc_id {kind}, n_shingles bigint, node bigint"), "set-keys")
-    rows = texts.select("text").mapInArrow(lambda b: _signature_rows(b, words, percent), "signature bigint, node bigint")
-    near = rows.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_neighbours, "a bigint, b bigint")
-    candidates = stored(connected(stored(near.distinct(), "candidate-edges")), "candidate-groups")
-
-    classes = keys.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    keys = stored(texts.mapInArrow(lambda b: _keys(b, words, percent), f"doc_id {kind}, n_shingles bigint, node bigint, left_out bigint"), "set-keys")
+    classes = keys.where("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("left_out").alias("left_out"))
     classes = stored(classes, "set-classes")
+    candidates = stored(connected(stored(candidate_edges(texts, classes, words, percent), "candidate-edges")), "candidate-groups")
+
     sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     members = stored(candidates.join(sizes, "component").join(classes, "node"), "candidates")
     count = members.count()
