@@ -1,4 +1,4 @@
-"""Command line for the three stages: ``preprocess``, ``train`` and ``predict`` (batch or stream).
+"""Command line: ``preprocess``, ``train``, ``predict`` (batch or stream) and ``classify`` (a whole export).
 
 Run with ``python -m mailsift`` (Spark settings from ``PYSPARK_SUBMIT_ARGS`` or ``spark-defaults.conf``)::
 
@@ -8,6 +8,7 @@ Run with ``python -m mailsift`` (Spark settings from ``PYSPARK_SUBMIT_ARGS`` or
     python -m mailsift predict --requests s3://b/requests --model s3://b/model --out s3://b/responses
     python -m mailsift predict --requests s3://b/inbox --model s3://b/model --out s3://b/responses \\
         --stream --checkpoint s3://b/checkpoints/predict
+    python -m mailsift classify --export s3://b/export --model s3://b/model --out s3://b/sorted
 
 Settings come from the arguments (folder categories default to ``DEFAULT_CATEGORIES``);
 Spark settings come from ``spark-submit`` or the environment.
@@ -21,6 +22,8 @@ from collections.abc import Sequence
 
 from mailsift.config import DEFAULT_CATEGORIES, DEFAULT_MODEL_TYPE, MODEL_TYPES
 
+LINE_ENDS = {"lf": "\n", "cr": "\r", "crlf": "\r\n"}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mailsift", description=__doc__.splitlines()[0])
@@ -33,6 +36,11 @@ def _parser() -> argparse.ArgumentParser:
     pre.add_argument("--tagged-out", required=True)
     pre.add_argument("--category", action="append", help="folder fragment, in priority order (repeatable)")
 
+    pre.add_argument("--mode", default="compat", choices=["compat", "strict"],
+                     help="first-match rules (compat) or standard mail rules (strict)")
+    pre.add_argument("--export-eol", default="lf", choices=LINE_ENDS, help="line end of exported messages (compat)")
+    pre.add_argument("--tree-eol", default="cr", choices=LINE_ENDS, help="line end of message files (compat)")
+
     train = sub.add_parser("train", help="split, fit, evaluate and store a model")
     train.add_argument("--parsed", required=True, help="parsed tagged table (Parquet)")
     train.add_argument("--model", required=True, help="where to store the model (replaced)")
@@ -45,6 +53,11 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("--stream", action="store_true", help="score files as they arrive")
     predict.add_argument("--checkpoint", help="checkpoint folder (required with --stream)")
     predict.add_argument("--every", default=None, help="trigger interval with --stream, e.g. '1 minute'")
+
+    classify = sub.add_parser("classify", help="put every message of a CSV export in a folder")
+    classify.add_argument("--export", required=True, help="folder of CSV export files")
+    classify.add_argument("--model", required=True)
+    classify.add_argument("--out", required=True, help="scored table (Parquet, replaced)")
     return parser
 
 
@@ -55,16 +68,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"mailsift-{args.command}").getOrCreate()
     if args.command == "preprocess":
         from mailsift.plans.ingest import preprocessing_run
+        from mailsift.sources.file_tree import list_file_tree
 
-        report = preprocessing_run(spark, args.export, args.tree, args.category or DEFAULT_CATEGORIES,
-                                   args.untagged_out, args.tagged_out)
+        report = preprocessing_run(spark, args.export, list_file_tree(spark, args.tree),
+                                   args.category or DEFAULT_CATEGORIES, args.untagged_out, args.tagged_out,
+                                   LINE_ENDS[args.export_eol], LINE_ENDS[args.tree_eol], args.mode)
         report.show(truncate=False)
     elif args.command == "train":
         from mailsift.plans.training import train_and_evaluate
 
         result = train_and_evaluate(spark.read.parquet(args.parsed), args.model, args.model_type)
-        result.confusion.orderBy("actual", "predicted").show(1000, truncate=False)
+        confusion = result.confusion.persist()  # the metrics are computed from it
+        confusion.orderBy("actual", "predicted").show(1000, truncate=False)
         result.metrics.show(truncate=False)
+        confusion.unpersist()
+    elif args.command == "classify":
+        from mailsift.plans.scoring import classify_export
+        from mailsift.sources.export_csv import read_export_csv
+
+        classify_export(spark, read_export_csv(spark, args.export), args.model, args.out)
     elif args.command == "predict":
         if args.stream:
             if not args.checkpoint:

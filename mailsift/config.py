@@ -56,3 +56,6 @@ MODEL_TYPES: list[str] = [
     "MultilayerPerceptronClassifier",
 ]
 DEFAULT_MODEL_TYPE = "NaiveBayes"
+
+# Where the tagged tree lies in file listings.
+TAGGED_ROOT = "file:/data/mail/tagged"

@@ -73,8 +73,11 @@ def misclassified(scored: DataFrame, labels: Sequence[str], keep: Sequence[str]
     ``actual_probability`` is the probability given to the true tag, NULL when
     that tag has no class.
     """
+    # A filter on the prediction moves below the model and scores every row a second time; it cannot pass an explode.
+    row = F.struct(*dict.fromkeys([*keep, "tag", "prediction", "probability"]))
+    once = scored.select(F.explode_outer(F.array(row)).alias("row")).select("row.*")
     position = F.array_position(F.array(*[F.lit(t) for t in labels]), F.col("tag"))
-    return scored.where(~F.col("prediction").eqNullSafe(F.col("tag"))).select(
+    return once.where(~F.col("prediction").eqNullSafe(F.col("tag"))).select(
         *keep,
         "tag",
         "prediction",

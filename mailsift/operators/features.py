@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 
 from mailsift.config import STOP_WORDS, TOKEN_SPLIT_PATTERN, VOCABULARY_SIZE
 
-# The vocabulary and label lists are collected to build models; they are bounded
-# by the vocabulary size and the number of classes.
-MAX_CLASSES = 10_000
-
 
 def labelled_rows(parsed: DataFrame) -> DataFrame:
     """Rows a model can learn from: a body and a tag (an empty body counts)."""
@@ -154,10 +150,8 @@ def index_labels(train: DataFrame, tag_col: str = "tag") -> DataFrame:
 
 
 def class_counts(train: DataFrame, tag_col: str = "tag") -> list[tuple[str, int]]:
-    """``(tag, train rows)`` in label order; bounded by the number of classes."""
-    rows = index_labels(train, tag_col).orderBy("label").limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
+    """``(tag, train rows)`` in label order: one row per class, as in the model that carries them."""
+    rows = index_labels(train, tag_col).orderBy("label").collect()
     return [(r["tag"], int(r["rows"])) for r in rows]
 
 

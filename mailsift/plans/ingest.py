@@ -18,15 +18,10 @@ from mailsift.sources.export_csv import read_export_csv
 from mailsift.sources.file_tree import decode_files, list_file_tree, readable_files
 from mailsift.sources.sinks import write_parquet_overwrite
 
-# A category list is configuration; a rule table larger than this is refused.
-MAX_RULES = 10_000
-
 
 def categories_from_rules(rules: DataFrame) -> list[str]:
     """Category fragments of a ``(priority, fragment)`` rule table, lowest priority first."""
-    rows = rules.orderBy("priority", "fragment").select("fragment").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} folder rules")
+    rows = rules.orderBy("priority", "fragment").select("fragment").collect()
     return [r["fragment"] for r in rows]
 
 
@@ -56,11 +51,16 @@ def tagged_messages(listing: DataFrame) -> DataFrame:
     return decode_files(readable_files(listing))
 
 
+def ingest_tagged_files(listing: DataFrame, categories: Sequence[str], output_path: str,
+                        eol: str = "\r", mode: str = "compat") -> DataFrame:
+    """Parse and tag each readable file of a tree listing, and replace the parsed tagged table."""
+    return write_parquet_overwrite(parse_tagged(tagged_messages(listing), categories, eol, mode), output_path)
+
+
 def ingest_tagged_tree(spark: SparkSession, roots: str | Sequence[str], categories: Sequence[str],
                        output_path: str, eol: str = "\r", mode: str = "compat") -> DataFrame:
     """List the tree once, parse and tag each readable file, and replace the parsed tagged table."""
-    files = tagged_messages(ensure_parallelism(list_file_tree(spark, roots)))
-    return write_parquet_overwrite(parse_tagged(files, categories, eol, mode), output_path)
+    return ingest_tagged_files(ensure_parallelism(list_file_tree(spark, roots)), categories, output_path, eol, mode)
 
 
 def table_summary(name: str, table: DataFrame) -> DataFrame:
@@ -73,12 +73,15 @@ def table_summary(name: str, table: DataFrame) -> DataFrame:
     )
 
 
-def preprocessing_run(spark: SparkSession, export_folder: str, tree_roots: str | Sequence[str],
-                      categories: Sequence[str], untagged_path: str, tagged_path: str) -> DataFrame:
+def preprocessing_run(spark: SparkSession, export_folder: str, listing: DataFrame, categories: Sequence[str],
+                      untagged_path: str, tagged_path: str, export_eol: str = "\n", tree_eol: str = "\r",
+                      mode: str = "compat") -> DataFrame:
     """Run both ingest jobs and report what each written table holds.
 
-    Each table replaces earlier content, so running twice leaves the same tables.
+    ``listing`` is the tagged tree as ``list_file_tree`` gives it, or a stored
+    listing.  Each table replaces earlier content, so running twice leaves the
+    same tables.
     """
-    untagged = ingest_untagged_export(spark, export_folder, untagged_path)
-    tagged = ingest_tagged_tree(spark, tree_roots, categories, tagged_path)
+    untagged = ingest_untagged_export(spark, export_folder, untagged_path, export_eol, mode)
+    tagged = ingest_tagged_files(listing, categories, tagged_path, tree_eol, mode)
     return table_summary("parsed_untagged", untagged).unionByName(table_summary("parsed_tagged", tagged))

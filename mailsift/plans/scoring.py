@@ -51,19 +51,22 @@ def predict_requests_batch(spark: SparkSession, requests: DataFrame, model_path:
     return read_json_responses(spark, output_path)
 
 
-def classify_export(spark: SparkSession, export: DataFrame, model_path: str, output_path: str,
-                    eol: str = "\n") -> DataFrame:
-    """Parse every export row and score its body; write the scored table as Parquet.
+def score_export(model, export: DataFrame, eol: str = "\n") -> DataFrame:
+    """``(file, message_id, probability, prediction)`` for every export row.
 
-    One row per export row (repeats stay); a NULL body keeps its row with NULL
-    probability and prediction.
+    Repeated rows stay; a NULL body keeps its row with NULL probability and prediction.
     """
-    model, _ = models.load_model(model_path)
     msg = F.col("message")
     parsed = export.select("file", header_compat(msg, "Message-ID", eol).alias("message_id"),
                            body_compat(msg).alias("body"))
-    scored = models.score(model, parsed, keep=["file", "message_id"]).drop("body")
-    return write_parquet_overwrite(scored, output_path)
+    return models.score(model, parsed, keep=["file", "message_id"]).drop("body")
+
+
+def classify_export(spark: SparkSession, export: DataFrame, model_path: str, output_path: str,
+                    eol: str = "\n") -> DataFrame:
+    """Score every export row with the stored model (see ``score_export``); write the scored table as Parquet."""
+    model, _ = models.load_model(model_path)
+    return write_parquet_overwrite(score_export(model, export, eol), output_path)
 
 
 def score_export_with_dates(model, export: DataFrame, eol: str = "\n") -> DataFrame:

@@ -20,14 +20,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.config import DEFAULT_MODEL_TYPE
+from mailsift.config import DEFAULT_MODEL_TYPE, TAGGED_ROOT
 from mailsift.functions.paths import tag_from_path
 from mailsift.operators import evaluate, features, models, parse, profiling, sketches
 from mailsift.operators.split import assign_split, split_set
 from mailsift.plans import scoring, training
-from mailsift.plans.ingest import categories_from_rules
+from mailsift.plans.ingest import categories_from_rules, ingest_tagged_files, tagged_messages
 from mailsift.session import ensure_parallelism, scratch_path
-from mailsift.sources.file_tree import listing_from_table, readable_files
+from mailsift.sources.file_tree import listing_from_table, readable_files, union_depth_scans
 from mailsift.sources.sinks import read_json_responses, write_parquet_overwrite
 from mailsift.sources.tables import read_table
 
@@ -86,6 +86,30 @@ def scan_request_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.scan_requests(_requests(spark, folder))
 
 
+# Message files -------------------------------------------------------------
+
+def read_listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file, message)`` of every readable listed file, decoded as UTF-8."""
+    return tagged_messages(_listing(spark, folder))
+
+
+def union_listed_scans(spark: SparkSession, folder: str, root: str = TAGGED_ROOT) -> DataFrame:
+    """Listed files below ``root``, each once per depth glob that reads it."""
+    return union_depth_scans(_listing(spark, folder), root)
+
+
+def ingest_listed_files(spark: SparkSession, folder: str, output_path: str | None = None,
+                        mode: str = "compat") -> DataFrame:
+    """Parse and tag every readable listed file, first-match rules; written as the parsed tagged table."""
+    out = output_path or scratch_path(spark, "parsed-tagged")
+    return ingest_tagged_files(_listing(spark, folder), _categories(spark, folder), out, mode=mode)
+
+
+def ingest_listed_files_strict(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """The same under standard mail rules."""
+    return ingest_listed_files(spark, folder, output_path, mode="strict")
+
+
 # Features ------------------------------------------------------------------
 
 def split_labelled_mail(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,9 +350,14 @@ def classify_untagged_export(spark: SparkSession, folder: str, output_path: str
     return scoring.classify_export(spark, _export(spark, folder), model_path, out)
 
 
+def _scored_export(spark, folder):
+    model, _ = models.load_model(_stored_model(spark, folder))
+    return scoring.score_export(model, _export(spark, folder))
+
+
 def predicted_folder_by_mailbox(spark: SparkSession, folder: str) -> DataFrame:
     """Per mailbox, how many export rows the stored model puts in each folder."""
-    return scoring.predicted_folder_by_mailbox(classify_untagged_export(spark, folder))
+    return scoring.predicted_folder_by_mailbox(_scored_export(spark, folder))
 
 
 def predicted_folder_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,7 +368,7 @@ def predicted_folder_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def folder_confidence(spark: SparkSession, folder: str) -> DataFrame:
     """How confident the stored model is on the export, per predicted folder."""
-    return scoring.folder_confidence(classify_untagged_export(spark, folder))
+    return scoring.folder_confidence(_scored_export(spark, folder))
 
 
 def sink_parquet_overwrite(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:

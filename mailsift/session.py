@@ -24,6 +24,9 @@ RECOMMENDED_CONF: dict[str, str] = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Read splits of an input that is still worth spreading: at most 1 GB with Spark's default split size.
+MOST_SPREAD_SPLITS = 8
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -62,16 +65,14 @@ def local_path(uri: str) -> str:
 
 
 def ensure_parallelism(df, min_partitions: int | None = None):
-    """Spread ``df`` over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+    """Spread a small ``df`` over at least ``min_partitions`` tasks (default: the cluster's parallelism).
 
     Per-row text work (parsing, tokenizing, scoring) is as parallel as its
-    input.  A large input read from many files already has far more partitions
-    than cores and is returned unchanged, with no shuffle; a small input stored
-    as one file or row group is spread round-robin so every core gets a share.
-    The count is of read splits, so a single row group cut into several mostly
-    empty splits (a small ``spark.sql.files.openCostInBytes``) is not spread.
+    input, and a table stored as one file or row group is one task.  Inputs of
+    more than ``MOST_SPREAD_SPLITS`` read splits are returned unchanged on any
+    number of cores, so a large text is never shuffled just to add tasks.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= min(target, MOST_SPREAD_SPLITS + 1):
         return df
     return df.repartition(target)

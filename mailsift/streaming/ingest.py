@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mailsift.plans.ingest import parse_tagged, parse_untagged, tagged_messages
@@ -38,6 +38,12 @@ def ingest_export_stream(spark: SparkSession, export_folder: str, output_path: s
     return _start(parse_untagged(raw), output_path, checkpoint, trigger, name)
 
 
+def ingest_listing_stream(listing: DataFrame, categories: Sequence[str], output_path: str, checkpoint: str,
+                          trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    """Append parsed, tagged rows of every readable file that a stream of listing rows brings."""
+    return _start(parse_tagged(tagged_messages(listing), categories), output_path, checkpoint, trigger, name)
+
+
 def ingest_tagged_stream(spark: SparkSession, root: str, categories: Sequence[str], output_path: str,
                          checkpoint: str, trigger: dict | None = None,
                          max_files_per_trigger: int | None = None, name: str | None = None,
@@ -50,4 +56,4 @@ def ingest_tagged_stream(spark: SparkSession, root: str, categories: Sequence[st
     """
     listing = list_file_tree_stream(spark, root, max_files_per_trigger=max_files_per_trigger,
                                     max_file_age=max_file_age, options=source_options)
-    return _start(parse_tagged(tagged_messages(listing), categories), output_path, checkpoint, trigger, name)
+    return ingest_listing_stream(listing, categories, output_path, checkpoint, trigger, name)

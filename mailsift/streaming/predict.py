@@ -3,7 +3,7 @@
 ``predict_request_stream`` scores each distinct request once and appends the
 response to a Parquet sink.  Redelivered requests are dropped with streaming
 deduplication on ``request_id``; without a horizon the state keeps every id
-seen (use the RocksDB state store for large id sets), and with
+seen, and with
 ``dedup_horizon`` the state is bounded by a watermark on ``received_at``.
 
 ``hourly_folder_counts_stream`` counts distinct requests per hour of
@@ -13,10 +13,16 @@ to that long after they were sent still count in their own hour.  Counts are
 emitted in update mode and appended, tagged with the micro-batch id, to a
 Parquet log; ``read_hourly_counts`` keeps the newest value per key, so a
 replayed micro-batch after a restart changes nothing.
+
+Both keep their state in RocksDB, on disk and in the checkpoint, so it may
+outgrow the executors' memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +31,21 @@ from mailsift.functions.requests import request_body
 from mailsift.operators import models
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB; the session's own setting comes back afterwards."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def _bodies(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "sent_at", "received_at", request_body(F.col("payload")).alias("body"))
 
@@ -49,7 +70,8 @@ def predict_request_stream(spark: SparkSession, requests: DataFrame, model_path:
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start(output_path)
+    with _state_in_rocksdb(spark):
+        return writer.start(output_path)
 
 
 def hourly_folder_counts_stream(spark: SparkSession, requests: DataFrame, model_path: str, output_path: str,
@@ -78,7 +100,8 @@ def hourly_folder_counts_stream(spark: SparkSession, requests: DataFrame, model_
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    with _state_in_rocksdb(spark):
+        return writer.start()
 
 
 def read_hourly_counts(spark: SparkSession, output_path: str) -> DataFrame:

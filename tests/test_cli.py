@@ -52,3 +52,33 @@ def test_preprocess(workdir, spark):
     assert rows["b"]["body"] is None
     tags = {r["from_addr"]: r["tag"] for r in spark.read.parquet(tagged).collect()}
     assert tags == {"c": "tagged/hr", "d": None}
+
+
+def test_preprocess_strict_then_classify(workdir, spark):
+    export, tree = os.path.join(workdir, "export"), os.path.join(workdir, "tree")
+    os.makedirs(export)
+    # Made-up export records and message files.
+    with open(os.path.join(export, "part-1.csv"), "w", encoding="utf-8") as fh:
+        fh.write('"file","message"\n"box/inbox/1.","from: a\nX-FileName: a.nsf\n\ninvoice due"\n"box/inbox/2.","from: b"\n')
+    for rel, text in [("tagged/bills/1.txt", "from: c\n\ninvoice overdue"), ("tagged/fun/2.txt", "from: d\n\nparty tonight")]:
+        os.makedirs(os.path.dirname(os.path.join(tree, rel)), exist_ok=True)
+        with open(os.path.join(tree, rel), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    untagged, tagged, model, out = (os.path.join(workdir, n) for n in ("untagged", "tagged", "model", "sorted"))
+    env = dict(os.environ, PYTHONPATH=REPO, PYSPARK_SUBMIT_ARGS="--master local[2] --conf spark.ui.enabled=false pyspark-shell")
+
+    def run(*args):
+        done = subprocess.run([sys.executable, "-m", "mailsift", *args], env=env, capture_output=True, text=True, timeout=600)
+        assert done.returncode == 0, done.stderr[-2000:]
+
+    run("preprocess", "--export", export, "--tree", tree, "--untagged-out", untagged, "--tagged-out", tagged, "--mode", "strict",
+        "--category", "tagged/bills", "--category", "tagged/fun")
+    parsed = {r["from_addr"]: (r["body"], r["tag"]) for r in spark.read.parquet(tagged).collect()}
+    assert parsed == {"c": ("invoice overdue", "tagged/bills"), "d": ("party tonight", "tagged/fun")}
+
+    from mailsift.operators import models
+
+    models.save_model(models.fit_model(spark.read.parquet(tagged)), model)
+    run("classify", "--export", export, "--model", model, "--out", out)
+    folders = {r["file"]: r["prediction"] for r in spark.read.parquet(out).collect()}
+    assert folders == {"box/inbox/1.": "tagged/bills", "box/inbox/2.": None}

@@ -59,5 +59,17 @@ def test_parallelism_guard_leaves_wide_inputs_alone(spark):
 
     wide = spark.range(0, 1000, numPartitions=16)
     assert ensure_parallelism(wide, 8) is wide
+    assert ensure_parallelism(wide, 1000) is wide
     narrow = spark.range(0, 1000, numPartitions=1)
     assert ensure_parallelism(narrow, 8).rdd.getNumPartitions() == 8
+
+
+def test_misclassified_rows_are_scored_once(spark):
+    from mailsift.operators import evaluate
+
+    model = models.fit_model(spark.createDataFrame(TRAIN, "body string, tag string"))
+    parsed = read_table(spark, data_dir("sf0.01"), "parsed_mail")
+    scored = models.score(model, parsed, keep=["file", "subject", "tag"])
+    plan = _plan(evaluate.misclassified(scored, models.model_labels(model)))
+    assert not [line for line in plan.splitlines() if "Filter" in line and "UDF(" in line]
+    assert "Exchange" not in plan
