@@ -1,6 +1,8 @@
 """Pack documents into training windows next to documents on the same subject.
 
-Documents are tokenised once and dealt to shards by a hash, each small enough for one task.  A shard holds an
+Documents are tokenised once and dealt to shards by subject, each small enough for one task.  The subject of a document is one of its most
+telling tokens.  It counts for more the closer the documents it tells of come to filling a shard, so that documents with common telling tokens agree on it.  Small
+subjects share a shard, and only those too large for one are split by a hash.  A shard holds an
 inverted index of its documents by token.  A seed document opens a window; a BM25 search with its most telling tokens
 ranks the unused documents, and the best fill the window in turn.  The one that no longer fits is cut, and what is left of it
 seeds the next window.  Token frequencies come from all documents.
@@ -13,7 +15,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from unicodedata import is_normalized
 
 import numpy as np
@@ -145,6 +147,75 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(counts[tokens])], ["token", "n"])
 
 
+def telling_tokens(ids: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that say most about a document, and how much: by how often it has them and how few others do."""
+    tokens, times = np.unique(ids, return_counts=True)
+    told = times * rarity[tokens]
+    best = np.argsort(-told, kind="stable")[:QUERY_TOKENS]
+    return tokens[best], told[best]
+
+
+def _token_sums(batches: Iterator[pa.RecordBatch], chosen: Callable[[np.ndarray], np.ndarray | int], size: int) -> Iterator[pa.RecordBatch]:
+    """For each token, the total length of the documents for which it is ``chosen``."""
+    sums = np.zeros(size, np.int64)
+    for batch in batches:
+        for data, width, length in zip(batch.column("ids"), batch.column("width").to_pylist(), batch.column("doc_tokens").to_pylist()):
+            sums[chosen(_ids(data, width))] += length
+    tokens = np.flatnonzero(sums)
+    yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(sums[tokens])], ["token", "n"])
+
+
+def _by_token(counts: DataFrame, size: int = 0) -> np.ndarray:
+    """Sums of ``n`` by token.  One row a token of the vocabulary, so its size is fixed."""
+    found = counts.groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    result = np.zeros(max(size, (pc.max(found["token"]).as_py() or 0) + 1))
+    result[found["token"].to_numpy()] = found["n"].to_numpy()
+    return result
+
+
+def subject_shards(sizes: np.ndarray, shard_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """First shard of each subject and how many it has, from the subjects' sizes; no shard gets more than ``shard_tokens`` on average."""
+    first, count = np.zeros(len(sizes), np.int64), np.ones(len(sizes), np.int64)
+    shard, filled = 0, 0
+    after = 1
+    for subject in np.flatnonzero(sizes):
+        size = int(sizes[subject])
+        if size > shard_tokens:
+            first[subject], count[subject] = after, -(-size // shard_tokens)
+            after += count[subject]
+            continue
+        if filled + size > shard_tokens:
+            shard, filled = after, 0
+            after += 1
+        first[subject] = shard
+        filled += size
+    return first, count
+
+
+def dealt_by_subject(tokens: DataFrame, rarity: np.ndarray, shard_tokens: int) -> DataFrame:
+    """``tokens`` with the ``shard`` of each document, where those like it are."""
+    size = len(rarity)
+    sums = "token bigint, n bigint"
+    rows = tokens.select("ids", "width", "doc_tokens")
+    reach = _by_token(rows.mapInArrow(lambda batches: _token_sums(batches, lambda ids: telling_tokens(ids, rarity)[0], size), sums), size)
+    fit = np.minimum(reach / shard_tokens, shard_tokens / np.maximum(reach, 1))
+
+    def subject(ids: np.ndarray) -> int:
+        telling, told = telling_tokens(ids, rarity)
+        return int(telling[np.argmax(told * fit[telling])])
+
+    first, count = subject_shards(_by_token(rows.mapInArrow(lambda batches: _token_sums(batches, subject, size), sums), size), shard_tokens)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            subjects = np.array([subject(_ids(d, w)) for d, w in zip(batch.column("ids"), batch.column("width").to_pylist())], np.int64)
+            shard = first[subjects] + batch.column("place").to_numpy() % count[subjects]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard)], [*batch.schema.names, "shard"])
+
+    placed = tokens.withColumn("place", F.xxhash64("doc_id"))
+    return placed.mapInArrow(deal, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in placed.schema) + ", shard bigint")
+
+
 class ShardIndex:
     """An inverted index of documents by token, with BM25 weights."""
 
@@ -162,11 +233,8 @@ class ShardIndex:
 
     def ranking(self, seed: np.ndarray, unused: np.ndarray) -> np.ndarray:
         """Unused documents, those most like ``seed`` first; unlike ones keep their order."""
-        tokens, times = np.unique(seed, return_counts=True)
-        told = times * self.rarity[tokens]
-        best = tokens[np.argsort(-told, kind="stable")[:QUERY_TOKENS]]
         scores = np.zeros(len(self.documents))
-        for token in best:
+        for token in telling_tokens(seed, self.rarity)[0]:
             a, b = self.lists[token], self.lists[token + 1]
             scores[self.owners[a:b]] += self.weights[a:b]
         left = np.flatnonzero(unused)
@@ -247,14 +315,9 @@ def pack_documents(docs: DataFrame, tokeniser_path: str, window: int = WINDOW, s
     tokens = stored(tokenised(docs, tokeniser_path), "tokens")
     total = tokens.agg(F.sum("doc_tokens").alias("tokens"), F.count(F.lit(1)).alias("documents")).first()
     counts = tokens.select("ids", "width").mapInArrow(_document_counts, "token bigint, n bigint")
-    # One row a token of the vocabulary, so its size is fixed.
-    found = counts.groupBy("token").agg(F.sum("n").alias("n")).toArrow()
-    size = (pc.max(found["token"]).as_py() or 0) + 1
-    frequency = np.zeros(size)
-    frequency[found["token"].to_numpy()] = found["n"].to_numpy()
+    frequency = _by_token(counts)
     rarity = np.log1p((total["documents"] - frequency + 0.5) / (frequency + 0.5))
     mean = (total["tokens"] or 0) / max(1, total["documents"])
-    shards = max(1, -(-(total["tokens"] or 0) // shard_tokens))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def pack(key, table):
@@ -269,6 +332,5 @@ def pack_documents(docs: DataFrame, tokeniser_path: str, window: int = WINDOW, s
             "doc_id": table["doc_id"].take(pa.array(document)), "start": start, "length": length, "ids": pa.array(ids, pa.binary()),
             "doc_tokens": table["doc_tokens"].take(pa.array(document)), "sequence_id": (key[0].as_py() << 32) + sequence, "offset": offset})
 
-    dealt = tokens.withColumn("place", F.xxhash64("doc_id")).withColumn("shard", F.pmod("place", F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(
+    return dealt_by_subject(tokens, rarity, shard_tokens).groupBy("shard").applyInArrow(
         pack, f"doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
