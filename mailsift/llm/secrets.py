@@ -3,13 +3,16 @@
 A credential shares no substrings with prose or code.  Each candidate string near a
 sensitive word is compressed with a dictionary made of common identifiers and the text around it; what it adds
 in bytes is its novelty.  Names, paths and words repeat the dictionary and add little, random strings add
-nearly all of their entropy.
+nearly all of their entropy.  Strings with neither letters nor digits between them, such as the lines of a key or the parts of a signed token, belong
+together: if one is near a sensitive word, all are looked at.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +32,8 @@ LEAST_VALUE = 6
 SENSITIVE = ("secret", "token", "passw", "credential", "auth", "bearer", "private", "api_key", "apikey", "access_key")
 SENSITIVE_WORD = re.compile("(?i:" + "|".join(SENSITIVE) + ")", re.ASCII)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-REACH = 80  # characters after a sensitive word in which a candidate may begin
+REACH = 80  # most characters between a candidate and a sensitive word before or after it
+APART = re.compile(r"(?:\\[nrt]|[\W_])*")  # what may lie between strings that belong together; line ends may be written as escapes
 AROUND = 256  # characters of text on either side that prime the dictionary
 NOVELTY = 0.6  # bytes a character; random base64 adds about 0.8, random hexadecimal about 0.6
 
@@ -53,6 +57,35 @@ def novelty(candidate: str, around: str) -> float:
     return max(0, added) / max(1, len(candidate))
 
 
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of the strings that are near a sensitive word, or belong together with one that is."""
+    words = [m.span() for m in SENSITIVE_WORD.finditer(text)]
+    ends = [end for _, end in words]
+    together: list[tuple[int, int]] = []
+    near = False
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        if together and not APART.fullmatch(text, together[-1][1], start):
+            if near:
+                yield from together
+            together, near = [], False
+        together.append((start, end))
+        word = bisect_left(ends, start - REACH)
+        near = near or word < len(words) and words[word][0] <= end + REACH
+    if near:
+        yield from together
+
+
+def novel_part(text: str, start: int, end: int) -> tuple[int, int] | None:
+    """The string, or what follows the last sensitive word in it, if that is no ordinary text."""
+    inner = [m.end() for m in SENSITIVE_WORD.finditer(text, start, end)]
+    for begin in (start, *inner[-1:]):
+        around = text[max(0, begin - AROUND): begin] + text[end: end + AROUND]
+        if CANDIDATE.fullmatch(text, begin, end) and novelty(text[begin:end], around) >= NOVELTY:
+            return begin, end
+    return None
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of every secret in ``text``, in code points, by start and kind.
 
@@ -66,18 +99,14 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
         spans += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
     if any(k.encode() in plain for k in SENSITIVE):
-        known, seen = list(spans), set()
-        for word in SENSITIVE_WORD.finditer(text):
-            for m in CANDIDATE.finditer(text, word.end()):
-                start, end = m.span()
-                if start > word.end() + REACH:
-                    break
-                if (start, end) in seen or any(a < end and start < b for a, b, _ in known):
-                    continue
-                seen.add((start, end))
-                around = text[max(0, start - AROUND): start] + text[end: end + AROUND]
-                if novelty(m[0], around) >= NOVELTY:
-                    spans.append((start, end, "novel"))
+        known = sorted(spans)
+        starts, reached = [a for a, _, _ in known], list(accumulate((b for _, b, _ in known), max))
+        for start, end in candidates(text):
+            before = bisect_left(starts, end)
+            if before and reached[before - 1] > start:
+                continue
+            if found := novel_part(text, start, end):
+                spans.append((*found, "novel"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
