@@ -2,7 +2,7 @@
 
 A disguised word (``1d10t``, ``i.d.i.o.t``, ``idiiiot``, ``i d i o t``) is taken for the output of a noisy channel.  Its characters form a
 lattice of letters they may stand for, separators and repeats may vanish, and the Viterbi path that a letter trigram model finds most likely
-is the restored word.
+is the restored word.  Punctuation around a word may be part of it (``$illy``), and letters that stand alone may be several words; the path decides both.
 
 Restored words are weighed by how much more often toxic documents have them, or words that begin alike,
 than clean ones do.  A logistic regression turns the evidence in a document into a score.
@@ -35,7 +35,8 @@ SEPARATORS = ".-_*~'"
 SUSPECT = re.compile(r"[^\W\d_][0-9@$!|+.*_~-]+[^\W\d_]|^[0-9@$!|+]+[^\W\d_]{2}|([^\W\d_])\1\1")
 SPACED = re.compile(r"(?<!\S)(?:[^\W_] ){3,}[^\W_](?!\S)")
 EDGES = ".,;:!?\"'()[]{}<>#*$%&|~"
-LONGEST_WORD = 40  # longer strings are data, not words
+BREAK = "\u200b"  # zero-width space: a word may end here
+STRAY = 2 * math.log(27)  # cost of a disguise at the edge of a word that stands for nothing, as much as two letters at random
 
 
 def held_out(doc_id):
@@ -75,19 +76,33 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest word behind ``word`` (lower case)."""
-    if len(word) > LONGEST_WORD or not SUSPECT.search(word):
-        return word
-    runs = [(m[1], len(m[0])) for m in re.finditer(r"(.)\1*", word)]
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    for char, times in runs:
-        options = [] if not char.isalpha() else [char]
-        options += DISGUISES.get(char, "")
-        following: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
+    """The likeliest word behind ``word`` (lower case), or words with spaces between them."""
+    core = word.strip(EDGES + BREAK)
+    if not core or core.isdigit():
+        return core
+    at = word.index(core)
+    before, after = ("".join(c for c in edge if c in DISGUISES) for edge in (word[:at], word[at + len(core):]))
+    plain = not SUSPECT.search(core)
+    if plain and not before and not after and BREAK not in core:
+        return core
+    runs = [(m[1], len(m[0]), part) for part, text in enumerate((before, core, after)) for m in re.finditer(r"(.)\1*", text, re.DOTALL)]
+    # Score and letters so far, as a chain from the last letter back, by the last two letters.
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
+    for char, times, part in runs:
+        if char == BREAK:
+            steps = [("", 0.0), (" ", 0.0)]
+        elif part == 1 and plain:
+            steps = [(char * times, 0.0)]
+        else:
+            options = [] if not char.isalpha() else [char]
+            options += DISGUISES.get(char, "")
             steps = [(o * n, -0.5 * (times - n)) for o in options for n in {min(times, 2), 1}]
-            if char in SEPARATORS or not options:
+            if char in SEPARATORS or not options or part == 2 and char == "!":
                 steps.append(("", -0.5))
+            elif part != 1:
+                steps.append(("", -STRAY * times))
+        following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (a, b), (score, text) in paths.items():
             for letters, cost in steps:
                 x, y, total = a, b, score + cost
                 for letter in letters:
@@ -95,28 +110,32 @@ def restore(word: str, model: np.ndarray) -> str:
                     total += model[x, y, code]
                     x, y = y, code
                 if (x, y) not in following or following[x, y][0] < total:
-                    following[x, y] = (total, text + letters)
+                    following[x, y] = (total, (text, letters) if letters else text)
         paths = following
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1] or word
+    _, chain = max(((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items()), key=lambda path: path[0])
+    found = []
+    while chain:
+        chain, letters = chain
+        found.append(letters)
+    return "".join(reversed(found)) or core
 
 
 def join_spaced(texts: pa.Array) -> pa.Array:
-    """Texts with letters that stand alone in a row, four or more, joined to a word."""
+    """Texts with letters that stand alone in a row, four or more, joined by ``BREAK``."""
     texts = pc.fill_null(texts, "")
     spaced = pc.match_substring_regex(texts, r"(^|\s)[\pL\d] [\pL\d] [\pL\d] [\pL\d](\s|$)").to_numpy(zero_copy_only=False)
     if not spaced.any():
         return texts
-    return pa.array([SPACED.sub(lambda m: m[0].replace(" ", ""), t) if s else t for t, s in zip(texts.to_pylist(), spaced)], pa.string())
+    return pa.array([SPACED.sub(lambda m: m[0].replace(" ", BREAK), t) if s else t for t, s in zip(texts.to_pylist(), spaced)], pa.string())
 
 
 def restored_words(vocabulary: pa.Array, model: np.ndarray) -> list[str]:
-    bare = pc.utf8_trim(pc.utf8_lower(vocabulary), characters=EDGES).to_pylist()
-    return [restore(w, model) for w in bare]
+    return [restore(w, model) for w in pc.utf8_lower(vocabulary).to_pylist()]
 
 
-def terms_of(word: str) -> list[str]:
-    """The word and what it begins with, the most telling parts of a word."""
-    return [word + "$", *(word[:n] for n in PREFIXES if len(word) >= n)] if len(word) > 2 else []
+def terms_of(restored: str) -> list[str]:
+    """Each word and what it begins with, the most telling parts of a word."""
+    return [term for word in restored.split(" ") if len(word) > 2 for term in (word + "$", *(word[:n] for n in PREFIXES if len(word) >= n))]
 
 
 def _document_terms(batches: Iterator[pa.RecordBatch], model: np.ndarray) -> Iterator[pa.RecordBatch]:
