@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import content_sort, language_model, mixing, packing, quality, secrets, sharding, similarity, toxicity
+from mailsift.llm import content_sort, fill_in_middle, language_model, mixing, packing, quality, secrets, sharding, similarity, toxicity
 from mailsift.sources.tables import read_table
 
 TOKENISER = "word_bpe_49k.json"
@@ -59,3 +59,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similarity.link_groups(read_table(spark, folder, "documents"))
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the result and of the text rebuilt from it."""
+    arranged = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return arranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(restored, 256).alias("restored_sha256"))
