@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import content_sort, fill_in_middle, language_model, mixing, packing, quality, secrets, sharding, similarity, toxicity
+from mailsift.llm import content_sort, fill_in_middle, language_model, mixing, packing, quality, secrets, sharding, similarity, toxicity, vector_codes
 from mailsift.sources.tables import read_table
 
 TOKENISER = "word_bpe_49k.json"
@@ -67,3 +68,11 @@ def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
     restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
     return arranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                            F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def vector_codes_with_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes of all vectors, how far they are off, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_label_errors(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
