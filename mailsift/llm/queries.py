@@ -8,10 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import content_sort, fill_in_middle, language_model, mixing, packing, quality, secrets, sharding, similarity, toxicity, vector_codes
+from mailsift.llm import best_fit, content_sort, fill_in_middle, language_model, mixing, packing, quality, secrets, sharding, similarity, toxicity, vector_codes
 from mailsift.sources.tables import read_table
 
 TOKENISER = "word_bpe_49k.json"
+BYTE_TOKENISER = "byte_bpe_50k.json"
 
 
 def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +77,10 @@ def vector_codes_with_errors(spark: SparkSession, folder: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
     return vector_codes.with_label_errors(codes).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def closely_packed_pieces(spark: SparkSession, folder: str, tokenisers: str | None = None) -> DataFrame:
+    """Where each piece of every document lies when as few sequences as possible are used, with a checksum of its token ids."""
+    path = os.path.join(tokenisers or os.environ["TOKENIZER_DIR"], BYTE_TOKENISER)
+    packed = best_fit.pack_best_fit(read_table(spark, folder, "documents"), path)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
