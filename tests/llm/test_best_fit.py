@@ -112,7 +112,7 @@ def test_configurations_beat_greedy_choices():
     """A 40 and two 30 fill a sequence; the longest first would put two 40 together."""
     counts = np.zeros(100, np.int64)
     counts[[40, 30]] = [100_000, 200_000]
-    assert placed(counts, 100, 8, 4).sequences <= 100_001
+    assert placed(counts, 100, 3, 4).sequences <= 100_001
 
 
 def test_configurations_reach_the_best_mix():
