@@ -253,6 +253,7 @@ def pack_best_fit(docs: DataFrame, tokeniser_path: str, window: int = WINDOW, gr
     for tail, n in counts.groupBy("tail").agg(F.sum("n")).collect():  # at most one row for each length
         histogram[tail] = n
     plan = SequencePlan(histogram, window, groups, large)
-    return tokens.join(before, ["task", "tail"]).mapInArrow(
+    # The counts grow with the number of tasks, so they are never sent whole to every task.
+    return tokens.join(before.hint("shuffle_hash"), ["task", "tail"]).mapInArrow(
         lambda batches: _pieces(batches, plan),
         f"doc_id {kind}, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint")
