@@ -6,7 +6,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 
-TABLES = ["mail_export", "tagged_files", "folder_rules", "parsed_mail", "predict_requests"]
+TABLES = ["mail_export", "tagged_files", "folder_rules", "parsed_mail", "predict_requests", "outside_mail"]
 
 
 def _norm(value, digits: int):

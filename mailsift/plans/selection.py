@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mailsift.config import VOCABULARY_SIZE
 from mailsift.functions.dates import parse_mail_date
 from mailsift.operators import bayes, features, models
-from mailsift.operators.split import split_bucket
+from mailsift.operators.split import split_bucket, split_set
 from mailsift.plans.training import labelled_split, train_rows
 from mailsift.session import scratch_path
 from mailsift.sources.sinks import write_parquet_overwrite
@@ -117,3 +117,20 @@ def backtest_by_quarter(parsed: DataFrame, vocabulary_size: int = VOCABULARY_SIZ
         result.append((quarter, int(older.rows.sum()), n, correct, unrefreshed, correct / n))
         older = older.plus(by_quarter[quarter])
     return spark.createDataFrame(result, schema)
+
+
+def compare_parsers(parsed_by_mode: dict[str, DataFrame]) -> DataFrame:
+    """``(mode, train_rows, test_rows, without_body, correct, accuracy)`` for each parsed table of the same files.
+
+    Each mode trains on its own bodies.  Test mail without a body counts as sorted wrongly, so a parser gains nothing by losing bodies.
+    """
+    results = []
+    for mode, parsed in parsed_by_mode.items():
+        rows = parsed.where(F.col("tag").isNotNull()).select("tag", "body", split_set(F.col("file")).alias("set"))
+        train = rows.where((F.col("set") == "train") & F.col("body").isNotNull())
+        classes = features.class_counts(train)
+        scored = models.score(models.fit_model(train, classes=classes), rows.where(F.col("set") == "test"), keep=["tag"])
+        n, empty, correct = scored.agg(F.count(F.lit(1)), F.count_if(F.col("body").isNull()), F.count_if(F.col("prediction") == F.col("tag"))).first()
+        results.append((mode, sum(rows for _, rows in classes), n, empty, correct, correct / n if n else None))
+    return next(iter(parsed_by_mode.values())).sparkSession.createDataFrame(
+        results, "mode string, train_rows bigint, test_rows bigint, without_body bigint, correct bigint, accuracy double")

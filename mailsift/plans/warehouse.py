@@ -12,7 +12,8 @@ Tables used:
   time, length, content), as the ``binaryFile`` source produces it;
 * ``folder_rules``     -- ``(priority, fragment)`` ordered folder categories;
 * ``parsed_mail``      -- the parsed tagged table written by an ingest run;
-* ``predict_requests`` -- ``(request_id, sent_at, received_at, client, payload)``.
+* ``predict_requests`` -- ``(request_id, sent_at, received_at, client, payload)``;
+* ``outside_mail``     -- an export with many senders from outside, like ``mail_export``.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from mailsift.config import DEFAULT_MODEL_TYPE, TAGGED_ROOT
 from mailsift.functions.paths import tag_from_path
 from mailsift.operators import evaluate, features, models, parse, profiling, sketches
 from mailsift.operators.split import assign_split, split_set
-from mailsift.plans import scoring, training
+from mailsift.plans import deployment, review, scoring, selection, self_training, training
 from mailsift.plans.ingest import categories_from_rules, ingest_tagged_files, tagged_messages
 from mailsift.session import ensure_parallelism, scratch_path
 from mailsift.sources.file_tree import listing_from_table, readable_files, union_depth_scans
@@ -378,3 +379,64 @@ def sink_parquet_overwrite(spark: SparkSession, folder: str, output_path: str |
     write_parquet_overwrite(parsed, out)
     return write_parquet_overwrite(parsed, out)
 
+
+
+# Improving the model -------------------------------------------------------
+
+def tune_naive_bayes(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Cross-validated accuracy for each vocabulary size and smoothing; the best model is stored."""
+    return selection.cross_validate(_parsed(spark, folder), model_path or scratch_path(spark, "tuned-model"))
+
+
+def backtest_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """How models trained on older mail would have sorted each quarter, retrained every quarter or never."""
+    return selection.backtest_by_quarter(_parsed(spark, folder))
+
+
+def self_train_on_export(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Rounds of tagging the export and learning from it, with held-out accuracy; the last model is stored."""
+    bodies = parse.extract_body(_export(spark, folder), mode="compat")
+    return self_training.self_train(_parsed(spark, folder), bodies, model_path or scratch_path(spark, "self-trained-model"))
+
+
+def retrain_with_new_mail(spark: SparkSession, folder: str, service: str | None = None, table_path: str | None = None) -> DataFrame:
+    """The stored model against one trained with the newly tagged files as well, on held-out new mail; the better one is in service afterwards."""
+    service = service or scratch_path(spark, "service")
+    if deployment.model_in_service(spark, service) is None:
+        deployment.start_service(_parsed(spark, folder), service)
+    return deployment.retrain(_parsed(spark, folder), ingest_listed_files(spark, folder), service, table_path or scratch_path(spark, "all-tagged"))
+
+
+def explain_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The five words that decided the folder of each distinct request."""
+    model, _ = models.load_model(_stored_model(spark, folder))
+    bodies = scoring.scan_requests(scoring.distinct_requests(_requests(spark, folder)))
+    return review.explain_predictions(model, bodies, "request_id")
+
+
+def messages_to_tag_next(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 export messages of each predicted folder that the stored model is least sure of."""
+    model, _ = models.load_model(_stored_model(spark, folder))
+    return review.messages_to_tag_next(model, _export(spark, folder))
+
+
+def conflicting_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Tagged files whose message is also filed under another tag."""
+    return review.conflicting_tags(ingest_listed_files(spark, folder))
+
+
+def accuracy_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """How much held-out mail is sorted, and rightly, above each confidence threshold."""
+    _, scored = training.fit_and_score(_parsed(spark, folder), keep=["tag"])
+    return review.accuracy_by_threshold(scored)
+
+
+def sender_domain_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """How each sender domain's mail spreads over the predicted folders."""
+    model, _ = models.load_model(_stored_model(spark, folder))
+    return review.sender_domain_folders(model, ensure_parallelism(read_table(spark, folder, "outside_mail")))
+
+
+def parser_effect_on_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy with each set of parsing rules."""
+    return selection.compare_parsers({"compat": ingest_listed_files(spark, folder), "strict": ingest_listed_files_strict(spark, folder)})
