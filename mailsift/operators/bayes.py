@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import IndexToString, VectorSlicer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,10 +122,9 @@ def fit_counts(spark: SparkSession, counts: ClassCounts, vocabulary_size: int =
     places = sorted((i for i in range(len(counts.terms)) if total[i]), key=lambda i: (-total[i], counts.terms[i]))[:vocabulary_size]
     # Without terms, one that no row of the sample has stands in: it weighs nothing.
     terms, places = ([counts.terms[i] for i in places], places) if places else ([""], [0])
-    rows = []
-    for label, k in enumerate(tags):
-        rows.append((float(label), 1.0, Vectors.dense(counts.occurrences[k, places])))
-        rows.append((float(label), float(counts.rows[k] - 1), Vectors.sparse(len(places), {})))
+    full = counts.occurrences[np.ix_(tags, places)]
+    table = pa.table({"label": np.tile(np.arange(len(tags), dtype=float), 2), "weight": np.concatenate((np.ones(len(tags)), counts.rows[tags] - 1.0)),
+                      "counts": [*full, *np.zeros_like(full)]})
+    train = spark.createDataFrame(table).select("label", "weight", array_to_vector("counts").alias("features"))
     classifier = NaiveBayes(modelType="multinomial", smoothing=smoothing, weightCol="weight")
-    train = spark.createDataFrame(rows, ["label", "weight", "features"])
     return BayesModel(classifier.fit(train.coalesce(1)), [counts.tags[k] for k in tags], terms, places)

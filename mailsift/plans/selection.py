@@ -7,6 +7,7 @@ counts by adding those up (see ``operators.bayes``).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,16 +54,17 @@ def cross_validate(parsed: DataFrame, model_path: str | None = None, vocabulary_
     for counted in by_fold.values():
         everything = everything.plus(counted)
     pairs = [(size, s) for size in sorted(vocabulary_sizes) for s in sorted(smoothings)]
+    # A fold that holds all rows leaves nothing to learn from.
+    others = {fold: left for fold, counted in by_fold.items() if (left := everything.plus(counted, -1)).rows.any()}
     correct = [0] * len(pairs)
-    for fold, counted in by_fold.items():
-        others = everything.plus(counted, -1)
-        if not others.rows.any():
-            continue  # one fold holds all rows, so there is nothing to learn from
-        scored = rows.where(F.col("fold") == fold)
-        for i, (size, smoothing) in enumerate(pairs):
-            scored = bayes.fit_counts(spark, others, size, smoothing).predict(scored, f"p{i}")
-        hits = scored.agg(*[F.count_if(F.col(f"p{i}") == F.col("tag")) for i in range(len(pairs))]).first()
-        correct = [a + b for a, b in zip(correct, hits)]
+    with ThreadPoolExecutor(8) as pool:  # each fit is a job of a few rows
+        fits = {fold: [pool.submit(bayes.fit_counts, spark, left, *pair) for pair in pairs] for fold, left in others.items()}
+        for fold, fitted in fits.items():
+            scored = rows.where(F.col("fold") == fold)
+            for i, model in enumerate(fitted):
+                scored = model.result().predict(scored, f"p{i}")
+            hits = scored.agg(*[F.count_if(F.col(f"p{i}") == F.col("tag")) for i in range(len(pairs))]).first()
+            correct = [a + b for a, b in zip(correct, hits)]
     total = int(everything.rows.sum())
     best = max(range(len(pairs)), key=lambda i: (correct[i], -i))
     if model_path:
