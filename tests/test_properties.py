@@ -61,17 +61,22 @@ HEADER_NAMES = [name for name, _ in HEADER_COLUMNS]
 PIECES = [n + ":" for n in HEADER_NAMES] + ["nsf", "\n", "\r", "\r\n", " ", "  ", "a", "To", "X-", "pst", "é"]
 
 
-def _compat_rules(message, eol):
-    """The first-match rules stated in plain Python."""
+def _stretch(text, marker, *ends):
+    """What stands behind the first ``marker``, up to the nearest of ``ends`` or the end of the text; None without a marker."""
+    start = text.find(marker)
+    if start < 0:
+        return None
+    start += len(marker)
+    return text[start:min((at for end in ends if (at := text.find(end, start)) >= 0), default=len(text))]
+
+
+def _first_matches(message, eol):
+    """Headers and body of ``message`` by the first-match rules."""
     if message is None:
         return [None] * 16
-    values = []
-    for name in HEADER_NAMES:
-        marker = name + ":"
-        values.append(message.split(marker)[1].split(eol)[0].strip(" ") if marker in message else None)
-    tail = message.split("X-FileName:")[1] if "X-FileName:" in message else None
-    values.append(tail.split("nsf")[1] if tail is not None and "nsf" in tail else None)
-    return values
+    headers = [_stretch(message, f"{name}:", f"{name}:", eol) for name in HEADER_NAMES]
+    mailbox = _stretch(message, "X-FileName:", "X-FileName:")
+    return [None if h is None else h.strip(" ") for h in headers] + [None if mailbox is None else _stretch(mailbox, "nsf", "nsf")]
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -81,4 +86,4 @@ def test_compat_parse_matches_stated_rules(spark, messages, eol):
     df = spark.createDataFrame([(i, m) for i, m in enumerate(messages)], "id int, message string")
     rows = df.select("id", *parse_message(F.col("message"), eol=eol)).orderBy("id").collect()
     for row, message in zip(rows, messages):
-        assert list(row)[1:] == _compat_rules(message, eol), message
+        assert list(row)[1:] == _first_matches(message, eol), message
