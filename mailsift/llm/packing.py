@@ -70,11 +70,14 @@ class WordTokeniser:
         return [t.id for t in self.tokeniser.model.tokenize(piece)]
 
     def place(self, word: str) -> int:
-        """Number of ``word`` in the cache.  Letters and the punctuation behind them are looked up apart: no token spans both."""
+        """Number of ``word`` in the cache.
+
+        Letters and the punctuation behind them are looked up apart, as no token spans both.  Lower-casing may add a mark to a letter, which does join punctuation.
+        """
         found = self.places.get(word)
         if found is None:
             core = word.rstrip(ASCII_PUNCTUATION)
-            if not core.isalpha():
+            if not core.isalpha() or not core.lower().isalpha():
                 ids = self.tokeniser.encode(word, add_special_tokens=False).ids
             elif core == word and word.islower():
                 ids = self._letters(word)

@@ -27,7 +27,6 @@ MOST_LABELLED = 40_000
 PREFIXES = (5, 6, 7, 8)
 LEAST_DOCUMENTS = 3
 LEAST_WEIGHT = 1.0
-MOST_TERMS = 20_000
 
 #: Letters that a character may stand for besides itself.
 DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
@@ -154,7 +153,7 @@ def _document_terms(batches: Iterator[pa.RecordBatch], model: np.ndarray) -> Ite
 def learn_terms(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
     """Weight of each term that toxic documents have clearly more often.
 
-    The weight is the lower end of the log odds ratio, so rare terms count for little.
+    The weight is the lower end of the log odds ratio, so rare terms count for little.  There are no more terms than the bounded number of labelled documents gives.
     """
     totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     clean, toxic = totals.get(0, 0), totals.get(1, 0)
@@ -166,7 +165,7 @@ def learn_terms(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
     odds = F.log((F.col("toxic") + 0.5) / (toxic - F.col("toxic") + 0.5)) - F.log((F.col("clean") + 0.5) / (clean - F.col("clean") + 0.5))
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     weighed = counts.select("term", (odds - error).alias("weight")).where(F.col("weight") >= LEAST_WEIGHT)
-    return {r["term"]: r["weight"] for r in weighed.orderBy(F.desc("weight"), "term").limit(MOST_TERMS).collect()}
+    return {r["term"]: r["weight"] for r in weighed.collect()}
 
 
 EVIDENCE = ("sum", "density", "most")
@@ -214,7 +213,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST
         F.col("doc_id").alias("_labelled"), F.col("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("_labelled"), "toxic").limit(most_labelled)
     # At most `most_labelled` rows of two numbers, so the broadcast is bounded.
-    labelled = stored(docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).select("doc_id", "text", "toxic"), "labelled")
+    labelled = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).select("doc_id", "text", "toxic"), "labelled")
     model = letter_model(docs)
     first = F.xxhash64("doc_id", F.lit("half")) % 2 == 0
     terms = learn_terms(labelled.where(first), model)
