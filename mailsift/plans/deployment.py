@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +16,15 @@ from pyspark.sql import functions as F
 from mailsift.operators import features, models
 from mailsift.plans.training import labelled_split, test_rows, train_rows
 from mailsift.sources.sinks import write_parquet_overwrite
+from mailsift.sources.tables import read_if_written
 
 SWITCHES = "number bigint, model string, train_rows bigint"
 
 
 def model_in_service(spark: SparkSession, service: str) -> Row | None:
     """``number``, ``model`` (its path) and ``train_rows`` of the newest switch; None before the first."""
-    try:
-        switches = spark.read.schema(SWITCHES).parquet(service.rstrip("/") + "/in-service")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    switches = read_if_written(spark, service.rstrip("/") + "/in-service", SWITCHES)
+    if switches is None:
         return None
     return switches.orderBy(F.desc("number"), F.desc("model")).first()
 

@@ -12,7 +12,8 @@ seen, and with
 to that long after they were sent still count in their own hour.  Counts are
 emitted in update mode and appended, tagged with the micro-batch id, to a
 Parquet log; ``read_hourly_counts`` keeps the newest value per key, so a
-replayed micro-batch after a restart changes nothing.
+replayed micro-batch after a restart changes nothing.  The log is kept in spans of micro-batches.  At the end of a span, the newest values so far are written
+as a snapshot, from the one before and this span alone; readers need the last snapshot and what came after it.  Updates and snapshots older than the last one can be deleted.
 
 Both keep their state in RocksDB, on disk and in the checkpoint, so it may
 outgrow the executors' memory.
@@ -29,7 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailsift.functions.requests import request_body
 from mailsift.operators import models
+from mailsift.sources.tables import read_if_written
 
+SPAN = 100  # micro-batches between snapshots of the hourly counts
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -76,8 +79,8 @@ def predict_request_stream(spark: SparkSession, requests: DataFrame, model_path:
 
 def hourly_folder_counts_stream(spark: SparkSession, requests: DataFrame, model_path: str, output_path: str,
                                 checkpoint: str, lateness: str = "3 days 1 hour", trigger: dict | None = None,
-                                name: str | None = None) -> StreamingQuery:
-    """Append per-micro-batch updates of ``(clock_hour, hour, prediction, requests)`` to a Parquet log.
+                                name: str | None = None, span: int = SPAN) -> StreamingQuery:
+    """Append per-micro-batch updates of ``(clock_hour, hour, prediction, requests)`` to a Parquet log, with a snapshot every ``span`` micro-batches.
 
     ``hour`` is that of ``sent_at``.  ``clock_hour`` differs from it only for requests dated after their arrival.
     """
@@ -92,7 +95,13 @@ def hourly_folder_counts_stream(spark: SparkSession, requests: DataFrame, model_
     updates = counts.select(F.col("w.start").alias("clock_hour"), "hour", "prediction", F.col("requests").cast("bigint"))
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(output_path)
+        number = batch_id // span
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tagged.write.mode("append").parquet(f"{output_path}/updates/span={number}")
+        if (batch_id + 1) % span == 0:
+            # A replay after a restart writes the same snapshot again; until it is there, readers use the one before.
+            newest = _newest_counts(batch.sparkSession, output_path, number)
+            newest.coalesce(1).write.mode("overwrite").parquet(f"{output_path}/snapshots/span={number}")
 
     writer = (
         updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -104,11 +113,18 @@ def hourly_folder_counts_stream(spark: SparkSession, requests: DataFrame, model_
         return writer.start()
 
 
+def _newest_counts(spark: SparkSession, output_path: str, until: int | None = None) -> DataFrame:
+    """The newest update of every key up to the end of span ``until``, from the last snapshot before it and the updates since."""
+    log, snapshots = spark.read.parquet(output_path + "/updates"), read_if_written(spark, output_path + "/snapshots")
+    if until is not None:
+        log, snapshots = (t if t is None else t.where(condition) for t, condition in ((log, F.col("span") <= until), (snapshots, F.col("span") < until)))
+    last = None if snapshots is None else snapshots.agg(F.max("span")).first()[0]
+    if last is not None:
+        log = log.where(F.col("span") > last).unionByName(snapshots.where(F.col("span") == last))
+    newest = F.row_number().over(Window.partitionBy("clock_hour", "hour", "prediction").orderBy(F.desc("batch_id"), F.desc("requests")))
+    return log.drop("span").withColumn("_n", newest).where(F.col("_n") == 1).drop("_n")
+
+
 def read_hourly_counts(spark: SparkSession, output_path: str) -> DataFrame:
     """Current ``(hour, prediction, requests)``: the newest update of every key, summed over clock hours."""
-    log = spark.read.parquet(output_path)
-    newest = F.row_number().over(
-        Window.partitionBy("clock_hour", "hour", "prediction").orderBy(F.desc("batch_id"), F.desc("requests"))
-    )
-    current = log.withColumn("_n", newest).where(F.col("_n") == 1)
-    return current.groupBy("hour", "prediction").agg(F.sum("requests").alias("requests"))
+    return _newest_counts(spark, output_path).groupBy("hour", "prediction").agg(F.sum("requests").alias("requests"))

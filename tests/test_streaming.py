@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from mailsift import streaming as live
@@ -10,6 +11,7 @@ from mailsift.plans.ingest import parse_tagged, parse_untagged, tagged_messages
 from mailsift.operators import models
 from mailsift.sources.file_tree import list_file_tree
 from mailsift.plans.scoring import score_requests
+from mailsift.streaming import predict
 
 # Invented training rows.
 TRAIN = [("invoice due now", "tagged/billing"), ("invoice paid", "tagged/billing"),
@@ -100,6 +102,35 @@ def test_hourly_counts_stream_counts_late_requests_in_their_hour(spark, workdir)
     }
 
 
+def test_hourly_counts_survive_a_failed_snapshot(spark, workdir, monkeypatch):
+    """A run that dies while it writes a snapshot repeats the micro-batch after the restart, and the counts stay right."""
+    model_path, watch, out, ckpt = (os.path.join(workdir, n) for n in ("model", "in", "out", "ckpt"))
+    models.save_model(models.fit_model(spark.createDataFrame(TRAIN, "body string, tag string")), model_path)
+    t0 = dt.datetime(2020, 1, 1, 10)
+
+    def run():
+        stream = spark.readStream.schema(_requests(spark, [(0, t0, t0, "a", "")]).schema).parquet(watch)
+        live.hourly_folder_counts_stream(spark, stream, model_path, out, ckpt, span=1).awaitTermination()
+
+    def dies(*given):
+        raise RuntimeError("the run ends before the snapshot is written")
+
+    for i in range(5):
+        _requests(spark, [(i, t0, t0, "a", '{"Body": "invoice"}')]).write.mode("append").parquet(watch)
+        if i == 3:
+            with monkeypatch.context() as broken, pytest.raises(Exception, match="before the snapshot"):
+                broken.setattr(predict, "_newest_counts", dies)
+                run()
+            assert [r["requests"] for r in live.read_hourly_counts(spark, out).collect()] == [4]
+        run()
+        assert [r["requests"] for r in live.read_hourly_counts(spark, out).collect()] == [i + 1]
+    spans = [r["span"] for r in spark.read.parquet(out + "/snapshots").select("span").distinct().collect()]
+    assert max(spans) >= 1
+    # Readers skip the parts of the log that the last snapshot holds.
+    plan = predict._newest_counts(spark, out)._jdf.queryExecution().executedPlan().toString()
+    assert f"> {max(spans)})" in plan.split("PartitionFilters", 1)[1]
+
+
 def test_request_stream_with_bounded_dedup_state(spark, workdir):
     model_path, watch, out, ckpt = (os.path.join(workdir, n) for n in ("model", "in", "out", "ckpt"))
     models.save_model(models.fit_model(spark.createDataFrame(TRAIN, "body string, tag string")), model_path)
