@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayesModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -64,7 +63,7 @@ def accuracy_by_threshold(scored: DataFrame, thresholds: Sequence[float] = THRES
                         F.when(F.col("sorted") > 0, F.col("correct") / F.col("sorted")).alias("accuracy"))
 
 
-def messages_to_tag_next(model: PipelineModel, export: DataFrame, most: int = 100, eol: str = "\n") -> DataFrame:
+def messages_to_tag_next(model: PipelineModel, export: DataFrame, most: int = 100) -> DataFrame:
     """``(prediction, rank, file, confidence)``: the ``most`` export messages of each predicted folder that the model is least sure of.
 
     Messages with equal bodies are one, shown under their first file.  Bodies are compared by digest, so none is exchanged, and each task passes on at most ``most`` messages of a folder.

@@ -2,7 +2,6 @@
 
 import datetime
 import os
-from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
