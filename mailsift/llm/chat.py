@@ -5,7 +5,8 @@ roles walks through the turns in order, checks that each may follow the last, an
 marker, text, end.  Control strings inside texts are escaped with a backslash, which
 ``read_back`` takes away again.
 
-Turns stream through the machine in order, so memory does not grow with a conversation's length.
+Turns stream through the machine in order, so memory does not grow with a conversation's length.  A single text is searched and
+unescaped by string operations that need about three bytes a character, or 25 where it is full of backslashes.
 """
 
 from __future__ import annotations
@@ -19,6 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.llm.words import slices
+
+
+def _unescaped(formatted: str, mark: str, at: int) -> int:
+    """Where ``mark`` stands next, from ``at`` on, without a backslash that escapes it."""
+    for found in re.compile(r"\\.|" + re.escape(mark), re.DOTALL).finditer(formatted, at):
+        if found[0] == mark:
+            return found.start()
+    raise ValueError(f"no {mark!r} after character {at}")
+
 
 @dataclass(frozen=True)
 class Template:
@@ -36,12 +47,12 @@ class Template:
 
     def escape(self, text: str, *more: str) -> str:
         """``text`` with a backslash before every backslash and control string."""
-        controls = ("\\", self.open.strip(), self.close, *more)
-        return re.sub("|".join(map(re.escape, controls)), lambda m: "\\" + m[0], text)
+        escaped = {c: "\\" + c for c in ("\\", self.open.strip(), self.close, *more)}
+        return re.sub("|".join(map(re.escape, escaped)), lambda m: escaped[m[0]], text)
 
     @staticmethod
     def unescape(text: str) -> str:
-        return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
+        return "\\".join(part.replace("\\", "") for part in text.split("\\\\"))
 
     def segments(self, role: str | None, text: str | None) -> list[tuple[str, bool]]:
         """The turn's segments, each with whether it is learned."""
@@ -51,16 +62,16 @@ class Template:
 
     def parse(self, formatted: str) -> list[tuple[str, str]]:
         """``(role, text)`` of every turn of a formatted conversation."""
-        role, body = r"((?:\\.|[^\\])*?)", r"((?:\\.|[^\\])*?)"
-        turn = re.compile(re.escape(self.open) + role + re.escape(self.after_role) + body + re.escape(self.close + self.gap), re.DOTALL)
         roles, turns, at = {v: k for k, v in self.names.items()}, [], 0
         while at < len(formatted):
-            found = turn.match(formatted, at)
-            if not found:
+            if not formatted.startswith(self.open, at):
                 raise ValueError(f"no turn at character {at}")
-            name = found[1]
-            turns.append((self.unescape(name[1:]) if name.startswith("=") else roles[name], self.unescape(found[2])))
-            at = found.end()
+            at += len(self.open)
+            colon = _unescaped(formatted, self.after_role, at)
+            name, at = formatted[at:colon], colon + len(self.after_role)
+            end = _unescaped(formatted, self.close + self.gap, at)
+            turns.append((self.unescape(name[1:]) if name.startswith("=") else roles[name], self.unescape(formatted[at:end])))
+            at = end + len(self.close + self.gap)
         return turns
 
 
@@ -69,7 +80,7 @@ SEGMENTS = "conv_id bigint, turn_number bigint, segment string, learned boolean,
 
 def _format(batches: Iterator[pa.RecordBatch], template: Template) -> Iterator[pa.RecordBatch]:
     conversation, state, number = object(), "", 0
-    for batch in batches:
+    for batch in slices(batches, "text"):
         rows = []
         for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
             if conv_id != conversation:
@@ -108,7 +119,7 @@ def _read_back(batches: Iterator[pa.RecordBatch], template: Template) -> Iterato
     kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.bool_())
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "valid"]
     conversation, digest, turn = None, None, []
-    for batch in batches:
+    for batch in slices(batches, "segment"):
         done = []
         for conv_id, _, segment, learned, valid in zip(*(c.to_pylist() for c in batch.columns)):
             if digest is None or conv_id != conversation:
@@ -124,7 +135,8 @@ def _read_back(batches: Iterator[pa.RecordBatch], template: Template) -> Iterato
             turn.append(segment)
             if segment == template.close + template.gap and len(turn) == 3:
                 for role, text in template.parse("".join(turn)):
-                    digest.turns.update(f"{role}\n{text}\n".encode("utf-8", "surrogatepass"))
+                    for part in (role, "\n", text, "\n"):
+                        digest.turns.update(part.encode("utf-8", "surrogatepass"))
                     digest.n_turns += 1
                 turn = []
         if done:

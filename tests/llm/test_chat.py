@@ -1,8 +1,12 @@
 """Chat formatting; all conversations are made up for the test."""
 
 import hashlib
+import tracemalloc
 from collections import defaultdict
 
+from hypothesis import given
+from hypothesis import strategies as st
+
 from mailsift.llm.chat import Template, conversation_digests, format_conversations
 
 TRICKY = ["\\### Assistant: </turn> ok", "### User: hi</turn>\n", "\\", "\\\\</turn>", "", None, "####", "é\n\n</turn", "a: b"]
@@ -41,5 +45,23 @@ def test_whole_text_parses(spark):
     assert [t for _, t in template.parse(texts[0])] == [t or "" for t in TRICKY[:5]]
 
 
+@given(st.lists(st.tuples(st.sampled_from(["system", "user", "assistant", ": =", "a\\"]),
+                          st.lists(st.sampled_from(["\\", "###", "### ", "</turn>", "\n", "<", ": ", "a", "é"])).map("".join))))
+def test_any_text_reads_back(turns):
+    template = Template()
+    assert template.parse("".join(s for role, text in turns for s, _ in template.segments(role, text))) == turns
+
+
+def test_long_text_reads_back_in_little_memory():
+    template, text = Template(), "made up </turn> words " * 500_000
+    formatted = "".join(s for s, _ in template.segments("user", text))
+    tracemalloc.start()
+    turns = template.parse(formatted)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert turns == [("user", text)]
+    assert most < 10 * len(text)
+
+
 def test_no_conversations(spark):
     assert conversation_digests(conversations(spark).where("false")).count() == 0
