@@ -6,7 +6,7 @@
    unless it fills most of a document.
 2. A T-occurrence search finds the links in each group.  Each set asks an inverted index for the sets that occur in at least T of its
    lists.  Following DivideSkip, only the shorter lists are merged, and the sets found there are looked up in the long ones by binary
-   search.  Large groups are dealt to pairs of blocks, so no task holds a group.
+   search.  Groups of many sets or of long ones are dealt to pairs of blocks, so no task holds a group.
 3. Connected components of the links are the result.
 
 Equal sets are one node throughout, so copies are never compared with each other.
@@ -27,6 +27,8 @@ from mailsift.llm.words import slices, split_words
 
 COUNTED = 2.5  # shingles whose frequency is counted, as a multiple of those in which linked sets can differ
 TASK_SETS = 128  # sets in a search task of small groups, and least size of a block
+TASK_SHINGLES = 1 << 23  # shingles in a search task, which needs some 50 bytes for each; only two sets longer than that exceed it
+PROBES = 1 << 20  # binary searches at a time
 MOST_BROADCAST_ROWS = 1_000_000
 
 U = np.uint64
@@ -110,21 +112,23 @@ def _counted_shingles(batches: Iterator[pa.RecordBatch], n: int, percent: int) -
 def candidate_edges(texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs of sets, ``node`` and ``head``, whose chains join all sets that share one of their rarest shingles.
 
-    ``classes`` has ``node`` and ``left_out`` of every set.  Shingles of a single set are dropped as soon as they are counted.
+    ``classes`` has ``node`` and ``left_out`` of every set.  Counts and smallest sets are aggregated before they are exchanged, and only joins
+    bring the rows of a shingle together, so that a very common one can be split between tasks.  A set counts once for each partition that has it; any order common to
+    all sets gives the same links.
     """
     rows = texts.select("text").mapInArrow(lambda b: _counted_shingles(b, words, percent), "shingle bigint, node bigint")
-    sharing = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
-    shared = rows.repartition("shingle").distinct().withColumn("sharing", sharing).where("sharing > 1")
+    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
     frequent_first = Window.partitionBy("node").orderBy(F.desc("sharing"), F.desc("shingle"))
-    rarest = shared.join(classes.select("node", "left_out"), "node").withColumn("place", F.row_number().over(frequent_first)).where("place > left_out")
-    head = F.min("node").over(Window.partitionBy("shingle"))
-    return rarest.select("node", head.alias("head")).where("node != head").distinct()
+    placed = rows.join(shared, "shingle").join(classes.select("node", "left_out"), "node").withColumn("place", F.dense_rank().over(frequent_first))
+    rarest = stored(placed.where("place > left_out").select("shingle", "node"), "rare-shingles")
+    heads = rarest.groupBy("shingle").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head != last")
+    return rarest.join(heads, "shingle").where("node != head").select("node", "head").distinct()
 
 
-def search(sets: list[np.ndarray], side: np.ndarray, copies: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def search(sets: list[np.ndarray], side: np.ndarray | None, copies: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """For each set, the smallest position it is linked with through others, and the copies of the sets it is linked with.
 
-    Only sets on different sides are compared, or all if there is one side.
+    Only sets on different sides are compared, or all if no sides are given.
     """
     count = len(sets)
     root, links = np.arange(count), np.zeros(count, np.int64)
@@ -142,7 +146,6 @@ def search(sets: list[np.ndarray], side: np.ndarray, copies: np.ndarray, percent
     lists = np.searchsorted(entries, np.arange(len(shingles) + 1) * count)
     lengths = np.diff(lists)
     starts = np.concatenate(([0], np.cumsum(sizes)))
-    split = len(np.unique(side)) > 1
     for q in range(count):
         mine = token[starts[q]: starts[q + 1]]
         least = -(-percent * len(mine) // 100)  # T: a linked set shares at least so many
@@ -157,14 +160,16 @@ def search(sets: list[np.ndarray], side: np.ndarray, copies: np.ndarray, percent
         merged = merged[merged > q]
         found, times = np.unique(merged, return_counts=True)
         fits = (100 * sizes[found] >= percent * sizes[q]) & (100 * sizes[q] >= percent * sizes[found])
-        if split:
+        if side is not None:
             fits &= side[found] != side[q]
         found, times = found[fits], times[fits]
         if not len(found):
             continue
-        probes = (long_[:, None] * count + found[None, :]).ravel()
-        at = np.minimum(np.searchsorted(entries, probes), len(entries) - 1)
-        shared = times + (entries[at] == probes).reshape(len(long_), len(found)).sum(axis=0)
+        shared, step = times, max(1, PROBES // len(found))
+        for some in (long_[i: i + step] for i in range(0, len(long_), step)):
+            probes = (some[:, None] * count + found[None, :]).ravel()
+            at = np.minimum(np.searchsorted(entries, probes), len(entries) - 1)
+            shared = shared + (entries[at] == probes).reshape(len(some), len(found)).sum(axis=0)
         linked = found[100 * shared >= percent * (sizes[q] + sizes[found] - shared)]
         links[q] += copies[linked].sum()
         links[linked] += copies[q]
@@ -183,6 +188,12 @@ def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]
         yield out.filter(same)
 
 
+def _unnamed_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        sets = shingle_sets(batch.column("text"), n)
+        yield pa.RecordBatch.from_arrays([pa.array(map(set_key, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
+
+
 def link_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """The group of linked documents that each document belongs to.
 
@@ -196,33 +207,39 @@ def link_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
     texts = docs.select("doc_id", "text")
     keys = stored(texts.mapInArrow(lambda b: _keys(b, words, percent), f"doc_id {kind}, n_shingles bigint, node bigint, left_out bigint"), "set-keys")
     classes = keys.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("left_out").alias("left_out"))
+        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("left_out").alias("left_out"), F.first("n_shingles").alias("size"))
     classes = stored(classes, "set-classes")
-    candidates = stored(connected(stored(candidate_edges(texts, classes, words, percent), "candidate-edges")), "candidate-groups")
+    groups = connected(stored(candidate_edges(texts, classes, words, percent), "candidate-edges"))
+    candidates = stored(groups.join(classes, "node"), "candidate-groups")
 
-    sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    members = stored(candidates.join(sizes, "component").join(classes, "node"), "candidates")
-    count = members.count()
+    sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("members"), F.sum("size").alias("held"))
+    members = stored(candidates.join(sizes, "component"), "candidates")
+    count, held = members.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     small = F.broadcast(members) if count <= MOST_BROADCAST_ROWS else members
-    found = texts.join(small, texts["doc_id"] == F.col("first_id")).select("text", "node", "component", "members", "copies")
-    sets = found.mapInArrow(lambda b: _sets(b, words), "node bigint, component bigint, members bigint, copies bigint, shingles binary")
-    sets = sets.dropDuplicates(["node"])
-
-    # A group of m sets has about sqrt(m) / 2.5 blocks; each pair of blocks is a task of its own.  Small groups share tasks.
-    large = F.col("members") > TASK_SETS
-    blocks = F.when(large, F.ceil(F.sqrt("members") / 2.5)).otherwise(1).cast("int")
+    wanted = ["node", "component", "members", "held", "copies"]
+    found = texts.join(small, texts["doc_id"] == F.col("first_id")).select("text", *wanted)
+    kept = "node bigint, component bigint, members bigint, held bigint, copies bigint, shingles binary"
+    sets = found.mapInArrow(lambda b: _sets(b, words), kept)
+    unnamed = texts.where("doc_id IS NULL").select("text").mapInArrow(lambda b: _unnamed_sets(b, words), "node bigint, shingles binary")
+    sets = sets.union(unnamed.join(members.where("first_id IS NULL"), "node").select(*wanted, "shingles")).dropDuplicates(["node"])
+
+    # Each pair of a group's blocks is a task of its own.  A group of m sets has about sqrt(m) / 2.5 blocks, or more if its sets are long.  Small groups share tasks.
+    large = (F.col("members") > TASK_SETS) | (F.col("held") > TASK_SHINGLES)
+    needed = F.greatest(F.ceil(F.sqrt("members") / 2.5), F.ceil(2 * F.col("held") / TASK_SHINGLES))
+    blocks = F.when(large, F.least("members", needed)).otherwise(1).cast("int")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = sets.withColumn("blocks", blocks).withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    buckets = max(1, count // TASK_SETS)
+    buckets = max(1, count // TASK_SETS, 4 * held // TASK_SHINGLES)
     task = F.when(large, F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))).otherwise(F.pmod("component", F.lit(buckets)))
 
     def linked(table):
         table = table.sort_by("node")
         shingles = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
-        root, links = search(shingles, table["block"].to_numpy(), table["copies"].to_numpy(), percent)
+        side = table["block"].to_numpy() if table["block"][0] != table["other"][0] else None
+        root, links = search(shingles, side, table["copies"].to_numpy(), percent)
         return pa.table({"node": table["node"], "root": table["node"].take(pa.array(root)), "links": links})
 
-    links = dealt.select(task.alias("task"), "node", "block", "copies", "shingles").groupBy("task").applyInArrow(
+    links = dealt.select(task.alias("task"), "node", "block", "other", "copies", "shingles").groupBy("task").applyInArrow(
         linked, "node bigint, root bigint, links bigint")
     links = stored(links, "links")
     groups = stored(connected(links.select("node", "root").where("node != root").distinct()), "groups")
