@@ -214,14 +214,16 @@ def link_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
 
     sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("members"), F.sum("size").alias("held"))
     members = stored(candidates.join(sizes, "component"), "candidates")
-    count, held = members.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    count, held, nameless = members.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0)), F.count_if(F.col("first_id").isNull())).first()
     small = F.broadcast(members) if count <= MOST_BROADCAST_ROWS else members
     wanted = ["node", "component", "members", "held", "copies"]
     found = texts.join(small, texts["doc_id"] == F.col("first_id")).select("text", *wanted)
     kept = "node bigint, component bigint, members bigint, held bigint, copies bigint, shingles binary"
     sets = found.mapInArrow(lambda b: _sets(b, words), kept)
-    unnamed = texts.where("doc_id IS NULL").select("text").mapInArrow(lambda b: _unnamed_sets(b, words), "node bigint, shingles binary")
-    sets = sets.union(unnamed.join(members.where("first_id IS NULL"), "node").select(*wanted, "shingles")).dropDuplicates(["node"])
+    if nameless:
+        unnamed = texts.where("doc_id IS NULL").select("text").mapInArrow(lambda b: _unnamed_sets(b, words), "node bigint, shingles binary")
+        sets = sets.union(unnamed.join(members.where("first_id IS NULL"), "node").select(*wanted, "shingles"))
+    sets = sets.dropDuplicates(["node"])
 
     # Each pair of a group's blocks is a task of its own.  A group of m sets has about sqrt(m) / 2.5 blocks, or more if its sets are long.  Small groups share tasks.
     large = (F.col("members") > TASK_SETS) | (F.col("held") > TASK_SHINGLES)
