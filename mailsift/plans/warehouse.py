@@ -25,7 +25,7 @@ from mailsift.config import DEFAULT_MODEL_TYPE, TAGGED_ROOT
 from mailsift.functions.paths import tag_from_path
 from mailsift.operators import evaluate, features, models, parse, profiling, sketches
 from mailsift.operators.split import assign_split, split_set
-from mailsift.plans import deployment, review, scoring, selection, self_training, training
+from mailsift.plans import correspondents, deployment, review, scoring, selection, self_training, training
 from mailsift.plans.ingest import categories_from_rules, ingest_tagged_files, tagged_messages
 from mailsift.session import ensure_parallelism, scratch_path
 from mailsift.sources.file_tree import listing_from_table, readable_files, union_depth_scans
@@ -440,3 +440,8 @@ def sender_domain_folders(spark: SparkSession, folder: str) -> DataFrame:
 def parser_effect_on_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy with each set of parsing rules."""
     return selection.compare_parsers({"compat": ingest_listed_files(spark, folder), "strict": ingest_listed_files_strict(spark, folder)})
+
+
+def rank_correspondents(spark: SparkSession, folder: str) -> DataFrame:
+    """People ranked by the mail they get from others who get much mail themselves."""
+    return correspondents.rank_correspondents(_export(spark, folder))
