@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from mailsift.config import DEFAULT_MODEL_TYPE, VOCABULARY_SIZE
 from mailsift.operators import features as feat
+from mailsift.session import spread_training_rows
 
 TREE_SEED = 1
 MLP_SEED = 1234
@@ -74,9 +75,11 @@ def fit_model(
     train = train.select("body", "tag")
     tokenizer = feat.tokenizer_stage()
     remover = feat.stop_words_stage()
+    classes = classes if classes is not None else feat.class_counts(train)
+    labels = [tag for tag, _ in classes]
+    train = spread_training_rows(train, sum(rows for _, rows in classes))
     tokens = feat.filtered_tokens(train)
     terms = feat.vocabulary_list(feat.fit_vocabulary(tokens, vocabulary_size))
-    labels = [tag for tag, _ in (classes if classes is not None else feat.class_counts(train))]
     if not labels:
         raise ValueError("no labelled training rows: every row has a NULL body or tag, or the split left none")
     classifier = make_classifier(model_type, max(len(terms), 1), max(len(labels), 2), seed)

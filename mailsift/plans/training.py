@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mailsift.config import DEFAULT_MODEL_TYPE, MODEL_TYPES, SPLIT_SEED, TRAIN_PERCENT
 from mailsift.operators import evaluate, features, models
 from mailsift.operators.split import split_set
-from mailsift.session import checkpoint_root
+from mailsift.session import checkpoint_root, spread_training_rows
 
 
 @dataclass
@@ -44,8 +44,11 @@ def fit_and_score(parsed: DataFrame, model_type: str = DEFAULT_MODEL_TYPE,
                   keep: Sequence[str] = ("file", "tag")) -> tuple[PipelineModel, DataFrame]:
     """Fit ``model_type`` on the train rows; return it and its scored test rows."""
     split = labelled_split(parsed, extra=[c for c in keep if c not in ("file", "body", "tag")])
-    model = models.fit_model(train_rows(split), model_type)
-    scored = models.score(model, test_rows(split), keep=list(keep))
+    train = train_rows(split)
+    classes = features.class_counts(train)
+    model = models.fit_model(train, model_type, classes=classes)
+    test = spread_training_rows(test_rows(split), sum(rows for _, rows in classes))
+    scored = models.score(model, test, keep=list(keep))
     return model, scored
 
 
@@ -88,15 +91,17 @@ def compare_classifiers(parsed: DataFrame, model_types: Sequence[str] = MODEL_TY
             raise KeyError(name)
     split = labelled_split(parsed)
     train = train_rows(split).select("body", "tag")
+    classes = features.class_counts(train)
+    labels, rows = [tag for tag, _ in classes], sum(n for _, n in classes)
+    train = spread_training_rows(train, rows)
     tokenizer, remover = features.tokenizer_stage(), features.stop_words_stage()
     tokens = features.filtered_tokens(train)
     terms = features.vocabulary_list(features.fit_vocabulary(tokens))
-    labels = [tag for tag, _ in features.class_counts(train)]
     featurizer = PipelineModel(stages=[features.lower_case_stage(), tokenizer, remover, features.count_vectorizer_model(terms),
                                        features.string_indexer_model(labels)])
     checkpoint_root(parsed.sparkSession)
     train_features = featurizer.transform(train).select("features", "label").checkpoint(eager=True)
-    test = test_rows(split).select(F.col("body"), F.col("tag").alias("actual"))
+    test = spread_training_rows(test_rows(split).select(F.col("body"), F.col("tag").alias("actual")), rows)
     test_features = featurizer.transform(test).select("features", "actual").checkpoint(eager=True)
     results = []
     for name in model_types:

@@ -27,6 +27,9 @@ RECOMMENDED_CONF: dict[str, str] = {
 # Read splits of an input that is still worth spreading: at most 1 GB with Spark's default split size.
 MOST_SPREAD_SPLITS = 8
 
+# Fewer training rows than this are not worth a task of their own.
+TRAINING_ROWS_PER_TASK = 2000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -76,3 +79,14 @@ def ensure_parallelism(df, min_partitions: int | None = None):
     if df.rdd.getNumPartitions() >= min(target, MOST_SPREAD_SPLITS + 1):
         return df
     return df.repartition(target)
+
+
+def spread_training_rows(df, rows: int):
+    """Spread mail for training or scoring over the cores when there are ``rows`` training rows.
+
+    Fitting goes over its rows again and again, and a compressed table can hold a
+    million messages in one read split.  Small tables keep their partitions: more
+    tasks would only slow each iteration.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return ensure_parallelism(df, max(1, min(cores, rows // TRAINING_ROWS_PER_TASK)))

@@ -205,3 +205,22 @@ def test_fitting_without_rows_fails_clearly(spark):
     empty = spark.createDataFrame([], "body string, tag string")
     with pytest.raises(ValueError, match="no labelled training rows"):
         models.fit_model(empty, "NaiveBayes")
+
+
+def test_large_training_tables_are_spread(spark, monkeypatch):
+    """Rows that lie in one read split are fitted by all cores, unless they are few."""
+    from pyspark.ml.classification import NaiveBayes
+
+    parts = []
+
+    class Recorder(NaiveBayes):
+        def _fit(self, dataset):
+            parts.append(dataset.rdd.getNumPartitions())
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(models, "make_classifier", lambda *args: Recorder())
+    mail = spark.range(0, 12000, 1, 1).selectExpr("concat('f', id) AS file", "concat('word', id % 7) AS body", "concat('t', id % 2) AS tag")
+    training.fit_and_score(mail)
+    training.compare_classifiers(mail, ["MultilayerPerceptronClassifier"])
+    training.fit_and_score(mail.limit(1000))
+    assert parts == [4, 4, 1]
