@@ -3,7 +3,7 @@
 Documents are ordered by a 128-bit key: a hash of the text, then a hash of the
 identifier.  Rounds of exact byte counts narrow down where each shard must begin: a
 round splits only the key intervals that still hold a boundary, until every boundary is
-within tolerance.  With the boundaries known, the rows are exchanged once.
+within tolerance.  With the boundaries known, the documents are exchanged once, texts included.
 
 Equal texts are neighbours in this order, so they share a shard unless a boundary falls between them;
 a text that fills several shards is split by identifier.
@@ -26,12 +26,12 @@ def _hex(column):
 
 
 def keyed_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, size in bytes, checksum and 128-bit key (hexadecimal) of every document."""
+    """Every document with its size in bytes and its 128-bit key (hexadecimal)."""
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(
         "doc_id",
+        "text",
         (F.octet_length(text) + F.lit(ROW_OVERHEAD)).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
         F.concat(_hex(F.xxhash64(text)), _hex(F.xxhash64("doc_id"))).alias("key"),
     )
 
@@ -76,16 +76,17 @@ def splitters(keys: DataFrame, shards: int, tolerance: float = 0.001) -> list[st
     return [found[i] for i in sorted(found)]
 
 
-def assign_shards(keys: DataFrame, bounds: list[str]) -> DataFrame:
-    """``keys`` with ``shard`` and ``slot``, the gapless place of the row in its shard.
+def assign_shards(docs: DataFrame, keys: DataFrame, bounds: list[str]) -> DataFrame:
+    """Keyed ``docs`` with ``shard`` and ``slot``, the gapless place of the row in its shard.
 
     Rows of a shard are in the order of a hash of their identifier.  Places come from counts of 4,096
-    parts of each shard, so no task sorts a whole shard.
+    parts of each shard, taken from the ``keys`` of the same documents, so no task sorts a whole shard.
     """
     shard = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]).cast("array<string>"), lambda b: b <= F.col("key")))
-    dealt = keys.withColumn("shard", shard.cast("int")).withColumn("_order", F.substring("key", 17, 16))
-    dealt = dealt.withColumn("_part", F.substring("_order", 1, STEP_DIGITS))
-    counts = dealt.groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("_rows"))
+    order = F.substring("key", 17, 16)
+    parts = {"shard": shard.cast("int"), "_order": order, "_part": F.substring(order, 1, STEP_DIGITS)}
+    dealt = docs.withColumns(parts)
+    counts = keys.withColumns(parts).groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("shard", "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_base"))
     place = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("_order", "doc_id", "key", "size"))
@@ -94,10 +95,13 @@ def assign_shards(keys: DataFrame, bounds: list[str]) -> DataFrame:
 
 
 def shard_documents(docs: DataFrame, shards: int = 24, tolerance: float = 0.001) -> DataFrame:
-    """Shard and slot of every document, sizes of shards near equal.
+    """Every document with its text, shard and slot, sizes of shards near equal.
 
+    Returns ``doc_id``, ``text``, ``size``, ``shard``, ``slot`` and ``text_crc32``, a checksum of the text as it was dealt.
     A NULL text has no bytes; a NULL identifier is hashed like any other value; repeated rows
     count each time; an empty table gives an empty result.  Other columns are not read.
     """
-    keys = stored(keyed_sizes(docs), "shard-keys")
-    return assign_shards(keys, splitters(keys, shards, tolerance)).drop("key")
+    keyed = keyed_sizes(docs)
+    keys = stored(keyed.select("size", "key"), "shard-keys")
+    dealt = assign_shards(keyed, keys, splitters(keys, shards, tolerance)).drop("key")
+    return dealt.withColumn("text_crc32", F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
