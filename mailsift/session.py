@@ -85,8 +85,11 @@ def spread_training_rows(df, rows: int):
     """Spread mail for training or scoring over the cores when there are ``rows`` training rows.
 
     Fitting goes over its rows again and again, and a compressed table can hold a
-    million messages in one read split.  Small tables keep their partitions: more
-    tasks would only slow each iteration.
+    million messages in one read split, with nothing in the splits beside it.  So
+    the number of splits says little, and larger tables are always dealt out
+    evenly.  Small tables keep their partitions: more tasks would only slow each
+    iteration.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return ensure_parallelism(df, max(1, min(cores, rows // TRAINING_ROWS_PER_TASK)))
+    tasks = min(cores, rows // TRAINING_ROWS_PER_TASK)
+    return df.repartition(max(tasks, df.rdd.getNumPartitions())) if tasks > 1 else df

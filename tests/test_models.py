@@ -224,3 +224,13 @@ def test_large_training_tables_are_spread(spark, monkeypatch):
     training.compare_classifiers(mail, ["MultilayerPerceptronClassifier"])
     training.fit_and_score(mail.limit(1000))
     assert parts == [4, 4, 1]
+
+
+def test_training_rows_beside_empty_splits_are_spread(spark):
+    """A file with one row group is one task's work, however many read splits it has."""
+    from mailsift.session import spread_training_rows
+
+    mail = spark.range(0, 12000, 1, 8).where("id < 1500")
+    spread = spread_training_rows(mail, 12000)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
